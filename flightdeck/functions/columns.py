@@ -54,7 +54,9 @@ def ratio(part: str | Column, total: str | Column) -> Column:
 def flight_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The flight's calendar date from its year, month and day numbers; NULL
     when they do not form a date."""
-    return F.expr(f"try_make_date(`{year}`, `{month}`, `{day}`)")
+    return F.expr(
+        f"try_to_date(format_string('%04d-%02d-%02d', `{year}`, `{month}`, `{day}`), 'yyyy-MM-dd')"
+    )
 
 
 def clock_minutes(col: str | Column) -> Column:

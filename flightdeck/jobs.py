@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.plans import reports
-from flightdeck.sources.tables import read_table
+from flightdeck.plans import aircraft, punctuality, quality, reports, traffic
+from flightdeck.sources.tables import new_work_dir, read_table
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,161 @@ def airline_most_unique_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_unique_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "airline_unique_routes")
+
+
+def airport_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_daily_movements(read_table(spark, data_dir, "flights"))
+
+
+def busiest_routes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.busiest_routes_by_year(read_table(spark, data_dir, "flights"))
+
+
+def airline_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airline_share_by_origin(read_table(spark, data_dir, "flights"))
+
+
+def airport_route_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_route_degree(read_table(spark, data_dir, "flights"))
+
+
+def year_over_year_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.year_over_year_airport_traffic(read_table(spark, data_dir, "flights"))
+
+
+def cumulative_flights_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.cumulative_flights_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def hub_concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hub_concentration_index(read_table(spark, data_dir, "flights"))
+
+
+def tail_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.tail_daily_utilization(read_table(spark, data_dir, "flights"))
+
+
+def tail_multi_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.tail_multi_airline(read_table(spark, data_dir, "flights"))
+
+
+def route_airline_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.route_airline_overlap(read_table(spark, data_dir, "flights"))
+
+
+def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.taxi_times_by_airport(read_table(spark, data_dir, "flights"))
+
+
+def diversion_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.diversion_rate_by_route(read_table(spark, data_dir, "flights"))
+
+
+def cancellation_rate_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.cancellation_rate_by_airline_month(read_table(spark, data_dir, "flights"))
+
+
+def on_time_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.on_time_by_route(read_table(spark, data_dir, "flights"))
+
+
+def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_by_departure_hour(read_table(spark, data_dir, "flights"))
+
+
+def delay_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_by_day_of_week(read_table(spark, data_dir, "flights"))
+
+
+def delay_minutes_by_cause_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_minutes_by_cause_airline_month(read_table(spark, data_dir, "flights"))
+
+
+def delay_histogram_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_histogram_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def worst_delays_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.worst_delays_per_airline(read_table(spark, data_dir, "flights"))
+
+
+def airline_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.airline_rank_by_month(read_table(spark, data_dir, "flights"))
+
+
+def rolling_on_time_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.rolling_on_time_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def delay_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_anomaly_days(read_table(spark, data_dir, "flights"))
+
+
+def delay_recovery_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_recovery_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def delay_percentiles_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_percentiles_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def flight_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flight_key_conflicts(read_table(spark, data_dir, "flights"))
+
+
+def delay_cause_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delay_cause_consistency(read_table(spark, data_dir, "flights"))
+
+
+def cancellation_flag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cancellation_flag_mismatch(read_table(spark, data_dir, "flights"))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_profile(read_table(spark, data_dir, "flights"))
+
+
+def invalid_clock_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_clock_values(read_table(spark, data_dir, "flights"))
+
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.aircraft_rotations(read_table(spark, data_dir, "flights"))
+
+
+def late_aircraft_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.late_aircraft_propagation(read_table(spark, data_dir, "flights"))
+
+
+def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.connection_opportunities(read_table(spark, data_dir, "flights"))
+
+
+def departures_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.departures_by_state_month(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+
+
+def on_time_percentage_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.on_time_percentage_by_airline_month(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airlines"))
+
+
+def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_codes(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airlines"), read_table(spark, data_dir, "airports"))
+
+
+def dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dimension_key_duplicates(read_table(spark, data_dir, "airlines"), read_table(spark, data_dir, "airports"))
+
+
+def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.route_distance_check(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+
+
+def flights_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the deduplicated flights table under a fresh work folder and
+    returns it as read back."""
+    path = f"{new_work_dir(spark, 'flights-dedup')}/flights"
+    quality.deduplicate_flights(read_table(spark, data_dir, "flights")).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return spark.read.parquet(path)
