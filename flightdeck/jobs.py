@@ -10,7 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightdeck.plans import aircraft, punctuality, quality, reports, traffic
+from flightdeck.plans import (
+    aircraft,
+    approximate,
+    network,
+    punctuality,
+    quality,
+    reports,
+    traffic,
+)
 from flightdeck.sources.tables import new_work_dir, read_table
 
 
@@ -215,3 +223,43 @@ def flights_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "errorifexists"
     ).parquet(path)
     return spark.read.parquet(path)
+
+
+def approx_distinct_routes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_routes_by_airline(read_table(spark, data_dir, "flights"))
+
+
+def approx_distinct_tails_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_tails_by_airline_month(read_table(spark, data_dir, "flights"))
+
+
+def approx_delay_percentiles_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_delay_percentiles_by_airport(read_table(spark, data_dir, "flights"))
+
+
+def heavy_hitter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_routes(read_table(spark, data_dir, "flights"))
+
+
+def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_flight_sample(read_table(spark, data_dir, "flights"))
+
+
+def sampled_on_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.sampled_on_time_estimate(read_table(spark, data_dir, "flights"))
+
+
+def two_hop_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.two_hop_reachability(read_table(spark, data_dir, "flights"))
+
+
+def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.min_hops_from_hub(read_table(spark, data_dir, "flights"))
+
+
+def route_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_connected_components(read_table(spark, data_dir, "flights"))
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_pagerank(read_table(spark, data_dir, "flights"))
