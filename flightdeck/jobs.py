@@ -263,3 +263,9 @@ def route_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.airport_pagerank(read_table(spark, data_dir, "flights"))
+
+
+def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from flightdeck.plans.ingest import load_row_counts as counts
+
+    return counts({t: read_table(spark, data_dir, t) for t in ("airlines", "airports", "flights")})
