@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.plans import (
     aircraft,
     approximate,
+    models,
     network,
     punctuality,
     quality,
@@ -269,3 +270,23 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from flightdeck.plans.ingest import load_row_counts as counts
 
     return counts({t: read_table(spark, data_dir, t) for t in ("airlines", "airports", "flights")})
+
+
+def arrival_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.arrival_delay_classifier(read_table(spark, data_dir, "flights"))
+
+
+def cancellation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_classifier(read_table(spark, data_dir, "flights"))
+
+
+def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.arrival_delay_regression(read_table(spark, data_dir, "flights"))
+
+
+def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.airport_delay_clusters(read_table(spark, data_dir, "flights"))
+
+
+def departure_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.departure_volume_forecast(read_table(spark, data_dir, "flights"))
