@@ -128,6 +128,10 @@ def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_by_departure_hour(read_table(spark, data_dir, "flights"))
 
 
+def route_delay_by_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.route_delay_by_hour_heatmap(read_table(spark, data_dir, "flights"))
+
+
 def delay_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_by_day_of_week(read_table(spark, data_dir, "flights"))
 
@@ -136,6 +140,10 @@ def delay_minutes_by_cause_airline_month(spark: SparkSession, data_dir: str) ->
     return punctuality.delay_minutes_by_cause_airline_month(read_table(spark, data_dir, "flights"))
 
 
+def airline_delay_cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.airline_delay_cause_share(read_table(spark, data_dir, "flights"))
+
+
 def delay_histogram_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_histogram_by_airline(read_table(spark, data_dir, "flights"))
 
@@ -192,6 +200,10 @@ def late_aircraft_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.late_aircraft_propagation(read_table(spark, data_dir, "flights"))
 
 
+def tail_turnaround_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.tail_turnaround_minutes(read_table(spark, data_dir, "flights"))
+
+
 def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.connection_opportunities(read_table(spark, data_dir, "flights"))
 

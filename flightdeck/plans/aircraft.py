@@ -30,6 +30,7 @@ LEG_TIE_BREAK = [
     "arrival_delay",
     "departure_time",
     "arrival_time",
+    "scheduled_arrival",
 ]
 
 
@@ -67,6 +68,41 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     )
 
 
+def tail_turnaround_minutes(flights: DataFrame, short_minutes: int = 30) -> DataFrame:
+    """Per tail and date: legs, turns, and the shortest and mean turn in
+    minutes, with the number of short turns.
+
+    A turn is the time from the previous leg's scheduled arrival to this
+    leg's scheduled departure, both read as clocks of the flight date. A
+    previous leg whose arrival clock is earlier than its departure clock
+    lands after midnight, so its arrival counts 1440 minutes later. A turn
+    is short below ``short_minutes``; a negative turn (overlapping
+    schedules) is short too. Legs with an unknown clock on either side give
+    no turn."""
+    legs = _with_previous_leg(
+        _flown_legs(flights),
+        {
+            "_prev_dep": clock_minutes("scheduled_departure_time"),
+            "_prev_arr": number_clock_minutes("scheduled_arrival"),
+        },
+    )
+    prev_arrival = F.when(F.col("_prev_arr") < F.col("_prev_dep"), F.col("_prev_arr") + 1440).otherwise(
+        F.col("_prev_arr")
+    )
+    turn = F.when(F.col("_leg") > 1, clock_minutes("scheduled_departure_time") - prev_arrival)
+    return (
+        legs.withColumn("_turn", turn)
+        .groupBy("tail_number", "flight_date")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.count("_turn").alias("turns"),
+            F.min("_turn").alias("min_turn_minutes"),
+            F.avg("_turn").alias("avg_turn_minutes"),
+            F.count_if(F.col("_turn") < short_minutes).alias("short_turns"),
+        )
+    )
+
+
 def late_aircraft_propagation(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     """Per airline code, over legs that have a previous leg of the same
     aircraft that day and a known departure delay: how many had a late

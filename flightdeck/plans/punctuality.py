@@ -55,12 +55,32 @@ def on_time_by_route(flights: DataFrame) -> DataFrame:
     return _on_time(per_route, "flights", "delayed", "on_time_percentage")
 
 
+def _scheduled_hour() -> F.Column:
+    """Hour of day of the scheduled departure clock (hour 24 is 0); NULL
+    unless the clock is exactly four digits."""
+    sched = F.col("scheduled_departure_time")
+    return F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+
+
+def route_delay_by_hour_heatmap(flights: DataFrame) -> DataFrame:
+    """Flights, delayed flights and on-time percentage per directed route and
+    scheduled departure hour: a route-by-hour grid that shows which routes
+    fail at which time of day. Rows with an unknown end or a departure clock
+    that is not four digits are left out."""
+    per_cell = (
+        flights.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
+        .select("origin_airport", "destination_airport", _scheduled_hour().alias("hour"), is_delayed().alias("_late"))
+        .where(F.col("hour").isNotNull())
+        .groupBy("origin_airport", "destination_airport", "hour")
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if("_late").alias("delayed"))
+    )
+    return _on_time(per_cell, "flights", "delayed", "on_time_percentage")
+
+
 def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
     """Departure delay profile by scheduled hour of day (hour 24 is 0)."""
-    sched = F.col("scheduled_departure_time")
-    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
     rows = flights.where(F.col("departure_delay").isNotNull()).select(
-        hour.alias("hour"), "departure_delay"
+        _scheduled_hour().alias("hour"), "departure_delay"
     ).where(F.col("hour").isNotNull())
     return (
         rows.groupBy("hour")
@@ -108,6 +128,36 @@ def delay_minutes_by_cause_airline_month(flights: DataFrame) -> DataFrame:
     )
 
 
+def airline_delay_cause_share(flights: DataFrame) -> DataFrame:
+    """Per airline code and year, the positive delay minutes of each of the
+    five causes and that cause's share of the airline's cause minutes in the
+    year. Airline-years without any cause minutes are left out.
+
+    The five sums are taken in one aggregation over the rows, so each flight
+    row is shuffled once as partial sums; only the small per-airline result
+    is turned into one row per cause."""
+    sums = [
+        F.coalesce(F.sum(F.when(F.col(c) > 0, F.col(c).cast("long"))), F.lit(0)).alias(c)
+        for c, _ in DELAY_CAUSES
+    ]
+    total = sum((F.col(c) for c, _ in DELAY_CAUSES), F.lit(0))
+    per_year = flights.groupBy("airline", "year").agg(*sums).withColumn("_total", total)
+    causes = F.array(
+        *[F.struct(F.lit(label).alias("delay_reason"), F.col(c).alias("delay_minutes")) for c, label in DELAY_CAUSES]
+    )
+    return (
+        per_year.where(F.col("_total") > 0)
+        .select("airline", "year", "_total", F.inline(causes))
+        .select(
+            "airline",
+            "year",
+            "delay_reason",
+            "delay_minutes",
+            ratio("delay_minutes", "_total").alias("share"),
+        )
+    )
+
+
 def on_time_percentage_by_airline_month(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Monthly flights, delayed flights and on-time percentage per airline
     name, every year. Aggregated on codes before the name join."""
