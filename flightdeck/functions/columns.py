@@ -53,10 +53,15 @@ def ratio(part: str | Column, total: str | Column) -> Column:
 
 def flight_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The flight's calendar date from its year, month and day numbers; NULL
-    when they do not form a date."""
-    return F.expr(
-        f"try_to_date(format_string('%04d-%02d-%02d', `{year}`, `{month}`, `{day}`), 'yyyy-MM-dd')"
-    )
+    when they do not form a date.
+
+    ``make_date`` is only reached once the numbers are known to be in range
+    (the day checked against the month's last day), so it never fails under
+    ANSI mode, and no text is built and parsed per row."""
+    y, m, d = F.col(year), F.col(month), F.col(day)
+    first_of_month = F.when(y.between(1, 9999) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    in_month = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first_of_month)))
+    return F.when(in_month, F.make_date(y, m, d))
 
 
 def clock_minutes(col: str | Column) -> Column:

@@ -35,12 +35,17 @@ LEG_TIE_BREAK = [
 
 
 def _flown_legs(flights: DataFrame) -> DataFrame:
-    """Distinct non-cancelled rows with a tail number, with their date."""
+    """Distinct non-cancelled rows with a tail number, with their date.
+
+    The rows are hash-partitioned by (tail, date) before the de-duplication:
+    exact repeats share that key, so this one exchange serves the
+    ``distinct``, the per-aircraft-day windows and the per-aircraft-day
+    aggregation, instead of a full-row shuffle followed by a second one."""
     return (
         flights.where((F.col("cancelled") == 0) & F.col("tail_number").isNotNull())
-        .select(*FLIGHT_COLUMNS)
+        .select(*FLIGHT_COLUMNS, flight_date().alias("flight_date"))
+        .repartition("tail_number", "flight_date")
         .distinct()
-        .withColumn("flight_date", flight_date())
     )
 
 
@@ -132,24 +137,23 @@ def connection_opportunities(
     window, also keyed by the far airport, counts those that came from its
     own destination. Their difference is its number of connections."""
     rows = flights.where(F.col("cancelled") == 0).select(*FLIGHT_COLUMNS).distinct()
-    date = flight_date()
-    inbound = rows.select(
-        F.col("destination_airport").alias("airport_code"),
-        "airline",
-        date.alias("flight_date"),
-        number_clock_minutes("scheduled_arrival").alias("minute"),
-        F.col("origin_airport").alias("far_airport"),
-        F.lit(1).alias("is_in"),
-    )
-    outbound = rows.select(
-        F.col("origin_airport").alias("airport_code"),
-        "airline",
-        date.alias("flight_date"),
-        clock_minutes("scheduled_departure_time").alias("minute"),
-        F.col("destination_airport").alias("far_airport"),
-        F.lit(0).alias("is_in"),
+    # Each distinct row becomes its inbound event at the destination and its
+    # outbound event at the origin, from one scan and one de-duplication.
+    sides = F.array(
+        F.struct(
+            F.col("destination_airport").alias("airport_code"),
+            number_clock_minutes("scheduled_arrival").alias("minute"),
+            F.col("origin_airport").alias("far_airport"),
+            F.lit(1).alias("is_in"),
+        ),
+        F.struct(
+            F.col("origin_airport").alias("airport_code"),
+            clock_minutes("scheduled_departure_time").alias("minute"),
+            F.col("destination_airport").alias("far_airport"),
+            F.lit(0).alias("is_in"),
+        ),
     )
-    events = inbound.unionByName(outbound).where(
+    events = rows.select("airline", flight_date().alias("flight_date"), F.inline(sides)).where(
         F.col("airport_code").isNotNull()
         & F.col("minute").isNotNull()
         & F.col("far_airport").isNotNull()

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.functions.columns import flight_date
 from flightdeck.operators.lookup import bounded_broadcast
 from flightdeck.schemas import FEED_FLIGHT_KEY, FLIGHT_EVENTS_SCHEMA
 
@@ -187,7 +188,7 @@ def reconcile_with_flights(events: DataFrame, flights: DataFrame) -> DataFrame:
         F.max(event_kind() == "CANCELLED").alias("feed_cancelled")
     )
     table = flights.select(
-        F.expr("try_to_date(format_string('%04d-%02d-%02d', year, month, day), 'yyyy-MM-dd')").alias("flight_date"),
+        flight_date().alias("flight_date"),
         "airline",
         "flight_number",
         "origin_airport",
