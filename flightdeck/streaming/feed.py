@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import flight_date
-from flightdeck.operators.lookup import bounded_broadcast
 from flightdeck.schemas import FEED_FLIGHT_KEY, FLIGHT_EVENTS_SCHEMA
 
 EVENT_COLUMNS = [f.name for f in FLIGHT_EVENTS_SCHEMA.fields]
@@ -230,33 +229,48 @@ class FeedState:
             .parquet(self.path(table))
         )
 
-    def _stored(self, table: str, batch_id: int, touched: DataFrame) -> DataFrame | None:
-        """Rows of ``events`` or ``copies`` from earlier batches in the
-        ``flight_month`` partitions listed in ``touched``."""
+    def _stored(self, table: str, in_months: F.Column, before_batch: int | None = None) -> DataFrame | None:
+        """Rows of ``events`` or ``copies`` in the ``flight_month``
+        partitions that ``in_months`` selects (a filter on the partition
+        column, so only those folders are read), optionally only from
+        batches before ``before_batch``."""
         stored = self.read(table)
         if stored is None:
             return None
-        return stored.where(F.col("batch") < batch_id).join(
-            bounded_broadcast(touched), "flight_month", "left_semi"
-        ).drop("batch")
+        if before_batch is not None:
+            stored = stored.where(F.col("batch") < before_batch)
+        return stored.where(in_months).drop("batch", "flight_month")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Applies one micro-batch of delivered messages."""
+        """Applies one micro-batch of delivered messages.
+
+        The event stores and the per-flight results are partitioned by flight
+        month; a batch rewrites the months it touches, recomputed from the
+        stores of those months only. Departure windows and lateness are sums
+        over distinct events, so each batch writes partial aggregates of its
+        own new events under a ``batch`` partition, and readers add them up.
+        Every write replaces only partitions of this batch or of the months
+        it touches, so a replayed batch leaves the same state."""
         batch = batch.select(*EVENT_COLUMNS).withColumn("flight_month", month_of("flight_date"))
-        months = batch.select("flight_month").distinct()
-        earlier = self._stored("events", batch_id, months)
+        # The months present in one batch: a handful of values, bounded by
+        # the calendar span of the feed, not by its volume.
+        months = [r[0] for r in batch.select("flight_month").distinct().collect()]
+        known = [m for m in months if m is not None]
+        in_months = F.col("flight_month").isin(known)
+        if len(known) < len(months):
+            in_months = in_months | F.col("flight_month").isNull()
+        earlier = self._stored("events", in_months, before_batch=batch_id)
         fresh = first_copies(batch.drop("flight_month")).withColumn("flight_month", month_of("flight_date"))
         if earlier is not None:
-            fresh = fresh.join(earlier.select("event_id", "flight_month"), ["event_id", "flight_month"], "left_anti")
+            earlier = earlier.select(F.col("event_id").alias("_id"), month_of("flight_date").alias("_month"))
+            seen = (F.col("event_id") == F.col("_id")) & F.col("flight_month").eqNullSafe(F.col("_month"))
+            fresh = fresh.join(earlier, seen, "left_anti")
         self._write(fresh.withColumn("batch", F.lit(batch_id)), "events", ["flight_month", "batch"])
         self._write(batch.withColumn("batch", F.lit(batch_id)), "copies", ["flight_month", "batch"])
 
-        all_events = self.read("events").drop("batch")
-        touched = all_events.join(bounded_broadcast(months), "flight_month", "left_semi").drop("flight_month")
-        copies = (
-            self.read("copies").drop("batch").join(bounded_broadcast(months), "flight_month", "left_semi").drop("flight_month")
-        )
+        touched = self._stored("events", in_months)
         if "status" in self.results:
+            copies = self._stored("copies", in_months)
             status = flight_status(touched, copies).withColumn("flight_month", month_of("flight_date"))
             self._write(status, "status", ["flight_month"])
         if "board" in self.results:
@@ -266,27 +280,17 @@ class FeedState:
             cancelled = cancelled_flights(touched).withColumn("flight_month", month_of("flight_date"))
             self._write(cancelled, "cancellations", ["flight_month"])
 
-        if not self.results & {"departures", "lateness"}:
-            return
-        everything = all_events.drop("flight_month")
-        new_events = self.read("events").where(F.col("batch") == batch_id).drop("batch", "flight_month")
-        window_months = new_events.select(month_of(F.date_trunc("hour", "event_ts")).alias("window_month")).distinct()
-        departed = everything.where(event_kind() == "DEPARTED").withColumn(
-            "window_month", month_of(F.date_trunc("hour", "event_ts"))
-        )
-        departures = departure_windows(
-            departed.join(bounded_broadcast(window_months), "window_month", "left_semi").drop("window_month")
-        ).withColumn("window_month", month_of("window_start"))
+        new_events = self.read("events").where(in_months & (F.col("batch") == batch_id)).drop("batch", "flight_month")
         if "departures" in self.results:
-            self._write(departures.drop("window_date"), "departures", ["window_month"])
-        received_months = new_events.select(month_of("received_ts").alias("received_month")).distinct()
-        lateness = lateness_by_hour(
-            everything.withColumn("received_month", month_of("received_ts"))
-            .join(bounded_broadcast(received_months), "received_month", "left_semi")
-            .drop("received_month")
-        ).withColumn("received_month", month_of("received_hour"))
+            departures = departure_windows(new_events).withColumn("window_month", month_of("window_start"))
+            self._write(
+                departures.drop("window_date").withColumn("batch", F.lit(batch_id)), "departures", ["window_month", "batch"]
+            )
         if "lateness" in self.results:
-            self._write(lateness.drop("received_date"), "lateness", ["received_month"])
+            lateness = lateness_by_hour(new_events).withColumn("received_month", month_of("received_hour"))
+            self._write(
+                lateness.drop("received_date").withColumn("batch", F.lit(batch_id)), "lateness", ["received_month", "batch"]
+            )
 
 
 def month_of(col) -> F.Column:
@@ -343,8 +347,23 @@ def cancellations_by_airport(state: FeedState) -> DataFrame:
 
 
 def departures_table(state: FeedState) -> DataFrame:
-    return state.read("departures").select("origin_airport", "window_start", "window_end", "departures")
+    """Departures per origin and hourly window: the per-batch partial counts
+    added up (each event is counted in exactly one batch)."""
+    return (
+        state.read("departures")
+        .groupBy("origin_airport", "window_start", "window_end")
+        .agg(F.sum("departures").alias("departures"))
+    )
 
 
 def lateness_table(state: FeedState) -> DataFrame:
-    return state.read("lateness").select("received_hour", "event_type", "messages", "late_1h", "max_lag_seconds")
+    """Lateness per received hour and type, from the per-batch partials."""
+    return (
+        state.read("lateness")
+        .groupBy("received_hour", "event_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("late_1h").alias("late_1h"),
+            F.max("max_lag_seconds").alias("max_lag_seconds"),
+        )
+    )
