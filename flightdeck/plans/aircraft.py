@@ -31,6 +31,7 @@ LEG_TIE_BREAK = [
     "departure_time",
     "arrival_time",
     "scheduled_arrival",
+    "airline",
 ]
 
 

@@ -188,7 +188,8 @@ def delay_histogram_by_airline(flights: DataFrame) -> DataFrame:
 
 def worst_delays_per_airline(flights: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most delayed arrivals of each airline code; ties by date,
-    flight number and origin; exact repeats take separate ranks."""
+    flight number, origin and then destination; exact repeats take separate
+    ranks."""
     rows = flights.select(
         "airline",
         "year",
@@ -209,6 +210,9 @@ def worst_delays_per_airline(flights: DataFrame, top: int = 10) -> DataFrame:
             F.asc("day"),
             F.asc("flight_number"),
             F.asc("origin_airport"),
+            # rows equal on all of the above differ at most in destination;
+            # ordering by it makes the output independent of the shuffle
+            F.asc_nulls_last("destination_airport"),
         ],
         top,
     )

@@ -10,7 +10,8 @@ o AS (
                  ORDER BY scheduled_departure_time COLLATE "C", flight_number COLLATE "C", origin_airport COLLATE "C",
                           destination_airport COLLATE "C" NULLS LAST, departure_delay NULLS LAST,
                           arrival_delay COLLATE "C" NULLS LAST, departure_time COLLATE "C" NULLS LAST,
-                          arrival_time COLLATE "C" NULLS LAST)
+                          arrival_time COLLATE "C" NULLS LAST, scheduled_arrival NULLS LAST,
+                          airline COLLATE "C" NULLS LAST)
 )
 SELECT tail_number, flight_date, COUNT(*) AS legs,
        COUNT(*) FILTER (WHERE leg > 1 AND (prev_dest IS NULL OR prev_dest <> origin_airport)) AS breaks

@@ -6,7 +6,8 @@ WITH r AS (
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY airline ORDER BY arrival_delay_minutes DESC, year, month,
-           day, flight_number COLLATE "C", origin_airport COLLATE "C") AS rank
+           day, flight_number COLLATE "C", origin_airport COLLATE "C",
+           destination_airport COLLATE "C" NULLS LAST) AS rank
     FROM r WHERE arrival_delay_minutes IS NOT NULL
 )
 SELECT airline, rank::INT AS rank, year, month, day, flight_number, origin_airport, destination_airport,
