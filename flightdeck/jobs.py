@@ -132,6 +132,10 @@ def route_delay_by_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame
     return punctuality.route_delay_by_hour_heatmap(read_table(spark, data_dir, "flights"))
 
 
+def route_schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.route_schedule_padding(read_table(spark, data_dir, "flights"))
+
+
 def delay_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_by_day_of_week(read_table(spark, data_dir, "flights"))
 

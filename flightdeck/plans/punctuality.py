@@ -312,6 +312,32 @@ def delay_recovery_by_airline(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_schedule_padding(flights: DataFrame) -> DataFrame:
+    """Schedule padding per directed route and airline code: over flights
+    that were neither cancelled nor diverted and have both a scheduled and
+    an actual elapsed time, the mean minutes by which the schedule exceeds
+    the time flown, and how many flights (and what share) took longer than
+    scheduled. Rows with an unknown end are left out."""
+    padding = F.col("scheduled_time") - F.col("elapsed_time")
+    rows = flights.where(
+        (F.col("cancelled") == 0)
+        & (F.col("diverted") == 0)
+        & F.col("scheduled_time").isNotNull()
+        & F.col("elapsed_time").isNotNull()
+        & F.col("origin_airport").isNotNull()
+        & F.col("destination_airport").isNotNull()
+    )
+    return (
+        rows.groupBy("origin_airport", "destination_airport", "airline")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg(padding).alias("avg_padding_minutes"),
+            F.count_if(padding < 0).alias("overruns"),
+        )
+        .withColumn("overrun_share", ratio("overruns", "flights"))
+    )
+
+
 def nearest_rank(q: float, n: str):
     """``ceil(q * n)`` in exact integer arithmetic; ``q`` is taken as the
     decimal fraction it is written as (0.9 is 9/10), so 0.9 * 10 is 9."""
