@@ -168,6 +168,46 @@ def year_over_year_airport_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
+def airline_route_changes_by_year(flights: DataFrame) -> DataFrame:
+    """Per airline code and year: directed routes flown, routes entered
+    (flown that year but not the year before) and routes exited (flown the
+    year before but not that year). Routes come from non-cancelled rows with
+    a known airline, year and both ends. Only years whose previous year also
+    has flown routes are reported, so the first year is not all entries.
+
+    One scan, no self-join: each row marks its route as flown in its year
+    and as flown-the-year-before in the next year, and the marks are combined
+    per (airline, year, route) with map-side partial aggregation, so a busy
+    route is a single row per task before the shuffle. The year check runs
+    over the small per-airline-year result."""
+    flown = _flown_edges(flights).where(F.col("airline").isNotNull() & F.col("year").isNotNull())
+    marks = F.array(
+        F.struct(F.col("year").alias("year"), F.lit(True).alias("_now"), F.lit(False).alias("_before")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("_now"), F.lit(True).alias("_before")),
+    )
+    per_route = (
+        flown.select("airline", "origin_airport", "destination_airport", F.inline(marks))
+        .groupBy("airline", "year", "origin_airport", "destination_airport")
+        .agg(F.max("_now").alias("_now"), F.max("_before").alias("_before"))
+    )
+    now, before = F.col("_now"), F.col("_before")
+    per_year = per_route.groupBy("airline", "year").agg(
+        F.count_if(now).alias("routes"),
+        F.count_if(now & ~before).alias("entered"),
+        F.count_if(before & ~now).alias("exited"),
+        F.count_if(before).alias("_routes_before"),
+    )
+    # A year is comparable when some airline flew in it and some airline
+    # flew the year before; each year's window holds one row per airline.
+    in_year = Window.partitionBy("year")
+    return (
+        per_year.withColumn("_year_flown", F.max("routes").over(in_year))
+        .withColumn("_year_before_flown", F.max("_routes_before").over(in_year))
+        .where((F.col("_year_flown") > 0) & (F.col("_year_before_flown") > 0))
+        .select("airline", "year", "routes", "entered", "exited")
+    )
+
+
 def cumulative_flights_by_airline(flights: DataFrame) -> DataFrame:
     """Monthly flight rows per airline code with the running total over the
     months of the same year."""
