@@ -277,18 +277,18 @@ def delay_anomaly_days(
         .where(F.col("flights") >= min_rows)
         .withColumn("delayed_share", F.col("_d") / F.col("flights"))
     )
-    stats = (
-        daily.groupBy(F.col("origin_airport").alias("_o"))
-        .agg(
-            F.count(F.lit(1)).alias("_days"),
-            F.avg("delayed_share").alias("_mean"),
-            F.stddev_samp("delayed_share").alias("_sd"),
-        )
+    # The origin's statistics come from a window over its daily rows (one
+    # row per day, so a partition is bounded by the calendar), which keeps
+    # the plan to one scan instead of joining the daily table to itself.
+    origin = Window.partitionBy("origin_airport")
+    with_stats = (
+        daily.withColumn("_days", F.count(F.lit(1)).over(origin))
+        .withColumn("_mean", F.avg("delayed_share").over(origin))
+        .withColumn("_sd", F.stddev_samp("delayed_share").over(origin))
         .where((F.col("_days") >= min_days) & (F.col("_sd") > 0))
     )
-    joined = daily.join(stats, daily["origin_airport"] == stats["_o"], "inner")
     return (
-        joined.withColumn("z", (F.col("delayed_share") - F.col("_mean")) / F.col("_sd"))
+        with_stats.withColumn("z", (F.col("delayed_share") - F.col("_mean")) / F.col("_sd"))
         .where(F.col("z") > threshold)
         .select("origin_airport", "flight_date", "flights", "delayed_share", "z")
     )

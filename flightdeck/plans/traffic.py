@@ -110,28 +110,19 @@ def _flown_edges(flights: DataFrame) -> DataFrame:
 def airport_route_degree(flights: DataFrame) -> DataFrame:
     """Distinct destinations flown from, origins flown to, and airline codes
     departing from each airport, over non-cancelled rows with both ends."""
-    flown = _flown_edges(flights)
-    edges = flown.select("origin_airport", "destination_airport").distinct()
-    out_degree = edges.groupBy(F.col("origin_airport").alias("airport_code")).agg(
-        F.count(F.lit(1)).alias("out_degree")
-    )
-    in_degree = edges.groupBy(F.col("destination_airport").alias("airport_code")).agg(
-        F.count(F.lit(1)).alias("in_degree")
-    )
-    carriers = (
-        flown.select("origin_airport", "airline")
-        .distinct()
-        .groupBy(F.col("origin_airport").alias("airport_code"))
-        .agg(F.count("airline").alias("airlines"))
+    # Each row marks its origin with its destination and airline and its
+    # destination with its origin; one distinct and one aggregation count
+    # them, from a single scan.
+    marks = F.array(
+        F.struct(F.lit("out").alias("kind"), F.col("origin_airport").alias("airport_code"), F.col("destination_airport").alias("other")),
+        F.struct(F.lit("in").alias("kind"), F.col("destination_airport").alias("airport_code"), F.col("origin_airport").alias("other")),
+        F.struct(F.lit("airline").alias("kind"), F.col("origin_airport").alias("airport_code"), F.col("airline").alias("other")),
     )
-    joined = out_degree.join(in_degree, "airport_code", "full_outer").join(
-        carriers, "airport_code", "left"
-    )
-    return joined.select(
-        "airport_code",
-        F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
-        F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
-        F.coalesce("airlines", F.lit(0)).alias("airlines"),
+    distinct_marks = _flown_edges(flights).select(F.inline(marks)).distinct()
+    return distinct_marks.groupBy("airport_code").agg(
+        F.count_if(F.col("kind") == "out").alias("out_degree"),
+        F.count_if(F.col("kind") == "in").alias("in_degree"),
+        F.count_if((F.col("kind") == "airline") & F.col("other").isNotNull()).alias("airlines"),
     )
 
 
@@ -143,18 +134,12 @@ def year_over_year_airport_traffic(flights: DataFrame) -> DataFrame:
         .groupBy("origin_airport", "year", "month")
         .agg(F.count(F.lit(1)).alias("departures"))
     )
-    prior = monthly.select(
-        F.col("origin_airport").alias("_o"),
-        (F.col("year") + 1).alias("_y"),
-        F.col("month").alias("_m"),
-        F.col("departures").alias("prior_departures"),
-    )
-    joined = monthly.join(
-        prior,
-        (monthly["origin_airport"] == prior["_o"])
-        & (monthly["year"] == prior["_y"])
-        & (monthly["month"] == prior["_m"]),
-        "left",
+    # One row per year in each (origin, month) window; the previous row is
+    # the prior year's only when it is exactly one year earlier.
+    by_year = Window.partitionBy("origin_airport", "month").orderBy("year")
+    joined = monthly.withColumn(
+        "prior_departures",
+        F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("departures").over(by_year)),
     )
     return joined.select(
         "origin_airport",
