@@ -88,6 +88,10 @@ def year_over_year_airport_traffic(spark: SparkSession, data_dir: str) -> DataFr
     return traffic.year_over_year_airport_traffic(read_table(spark, data_dir, "flights"))
 
 
+def airport_departure_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_departure_peaks(read_table(spark, data_dir, "flights"))
+
+
 def airline_route_changes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.airline_route_changes_by_year(read_table(spark, data_dir, "flights"))
 

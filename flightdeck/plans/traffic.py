@@ -153,6 +153,37 @@ def year_over_year_airport_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
+def airport_departure_peaks(flights: DataFrame) -> DataFrame:
+    """Per origin airport and date: non-cancelled departures, the busiest
+    scheduled departure hour (hour 24 is 0; the earlier hour on a tie), its
+    departures and its share of the day. Rows whose scheduled departure is
+    not four digits or whose date is not valid are left out.
+
+    Rows are counted per (origin, date, hour) first, with map-side partial
+    aggregation, so the peak is picked among at most 24 rows per airport-day."""
+    sched = F.col("scheduled_departure_time")
+    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+    hourly = (
+        flights.where((F.col("cancelled") == 0) & F.col("origin_airport").isNotNull())
+        .select("origin_airport", flight_date().alias("flight_date"), hour.alias("hour"))
+        .where(F.col("flight_date").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("origin_airport", "flight_date", "hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    daily = hourly.groupBy("origin_airport", "flight_date").agg(
+        F.sum("n").alias("departures"),
+        F.max(F.struct(F.col("n"), (-F.col("hour")).alias("_earlier"))).alias("_peak"),
+    )
+    return daily.select(
+        "origin_airport",
+        "flight_date",
+        "departures",
+        (-F.col("_peak._earlier")).alias("peak_hour"),
+        F.col("_peak.n").alias("peak_departures"),
+        ratio("_peak.n", "departures").alias("peak_share"),
+    )
+
+
 def airline_route_changes_by_year(flights: DataFrame) -> DataFrame:
     """Per airline code and year: directed routes flown, routes entered
     (flown that year but not the year before) and routes exited (flown the
