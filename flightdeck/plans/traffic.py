@@ -258,6 +258,41 @@ def hub_concentration_index(flights: DataFrame) -> DataFrame:
     )
 
 
+def airline_hub_dependence(flights: DataFrame) -> DataFrame:
+    """Per airline code and year: non-cancelled departures, the busiest
+    origin (the smaller code on a tie), its departures and share, and how
+    many origins, busiest first, it takes to hold at least half of the
+    departures.
+
+    Departures are counted per (airline, year, origin) first, with map-side
+    partial aggregation; the ordered window over an airline-year then holds
+    one row per origin airport, however many flights the airline has."""
+    per_origin = (
+        flights.where((F.col("cancelled") == 0) & F.col("origin_airport").isNotNull())
+        .groupBy("airline", "year", "origin_airport")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    airline_year = Window.partitionBy("airline", "year")
+    busiest_first = airline_year.orderBy(F.desc("n"), F.asc("origin_airport"))
+    ranked = (
+        per_origin.withColumn("_total", F.sum("n").over(airline_year))
+        .withColumn("_rank", F.row_number().over(busiest_first))
+        .withColumn("_before", F.sum("n").over(busiest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    hub = F.col("_rank") == 1
+    return (
+        ranked.groupBy("airline", "year")
+        .agg(
+            F.max("_total").alias("departures"),
+            F.max(F.when(hub, F.col("origin_airport"))).alias("hub_airport"),
+            F.max(F.when(hub, F.col("n"))).alias("hub_departures"),
+            F.count_if(2 * F.coalesce(F.col("_before"), F.lit(0)) < F.col("_total")).alias("origins_for_half"),
+        )
+        .withColumn("hub_share", ratio("hub_departures", "departures"))
+        .select("airline", "year", "departures", "hub_airport", "hub_departures", "hub_share", "origins_for_half")
+    )
+
+
 def tail_daily_utilization(flights: DataFrame) -> DataFrame:
     """Legs, air minutes and first scheduled departure per aircraft and day,
     over rows with a tail number that were not cancelled."""
