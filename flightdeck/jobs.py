@@ -92,6 +92,10 @@ def airport_departure_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.airport_departure_peaks(read_table(spark, data_dir, "flights"))
 
 
+def route_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.route_seasonality_index(read_table(spark, data_dir, "flights"))
+
+
 def airline_hub_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.airline_hub_dependence(read_table(spark, data_dir, "flights"))
 

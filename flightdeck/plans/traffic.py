@@ -258,6 +258,28 @@ def hub_concentration_index(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_seasonality_index(flights: DataFrame) -> DataFrame:
+    """Per directed route and calendar month (1 to 12): non-cancelled flights
+    in that month over all years, the route's flights in all months, and the
+    seasonality index ``12 * month flights / route flights`` (1.0 is an
+    average month; months without flights have no row). Rows with an
+    unknown end or a month outside 1 to 12 are left out.
+
+    Flights are counted per (route, month) first, with map-side partial
+    aggregation, so the window over a route holds at most twelve rows."""
+    monthly = (
+        _flown_edges(flights)
+        .where(F.col("month").between(1, 12))
+        .groupBy("origin_airport", "destination_airport", "month")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+    route = Window.partitionBy("origin_airport", "destination_airport")
+    return (
+        monthly.withColumn("route_flights", F.sum("flights").over(route))
+        .withColumn("seasonality_index", 12.0 * F.col("flights") / F.col("route_flights"))
+    )
+
+
 def airline_hub_dependence(flights: DataFrame) -> DataFrame:
     """Per airline code and year: non-cancelled departures, the busiest
     origin (the smaller code on a tie), its departures and share, and how
