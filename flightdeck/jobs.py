@@ -124,6 +124,10 @@ def route_airline_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.route_airline_overlap(read_table(spark, data_dir, "flights"))
 
 
+def taxi_out_congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.taxi_out_congestion_by_hour(read_table(spark, data_dir, "flights"))
+
+
 def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.taxi_times_by_airport(read_table(spark, data_dir, "flights"))
 

@@ -360,6 +360,32 @@ def route_airline_overlap(flights: DataFrame) -> DataFrame:
     return pairs.groupBy("airline_a", "airline_b").agg(F.count(F.lit(1)).alias("shared_routes"))
 
 
+def taxi_out_congestion_by_hour(flights: DataFrame) -> DataFrame:
+    """Per origin airport and scheduled departure hour (hour 24 is 0):
+    non-cancelled departures, the dates they fall on, departures per such
+    date, and the mean taxi-out minutes, so ground congestion can be read
+    against how busy the hour is. Rows whose scheduled departure is not four
+    digits are left out; a row with an invalid date still counts as a
+    departure but adds no date."""
+    sched = F.col("scheduled_departure_time")
+    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+    rows = (
+        flights.where((F.col("cancelled") == 0) & F.col("origin_airport").isNotNull())
+        .select("origin_airport", hour.alias("hour"), flight_date().alias("flight_date"), "taxi_out")
+        .where(F.col("hour").isNotNull())
+    )
+    return (
+        rows.groupBy("origin_airport", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("departures"),
+            F.count_distinct("flight_date").alias("days"),
+            F.avg("taxi_out").alias("avg_taxi_out"),
+        )
+        .withColumn("departures_per_day", ratio("departures", "days"))
+        .select("origin_airport", "hour", "departures", "days", "departures_per_day", "avg_taxi_out")
+    )
+
+
 def taxi_times_by_airport(flights: DataFrame) -> DataFrame:
     """Average taxi-out at each origin and taxi-in at each destination,
     per airport code, with the number of rows behind each average."""
