@@ -38,8 +38,8 @@ class LanguageModel(NamedTuple):
     offset: np.ndarray
 
 
-def _pooled(model: LanguageModel, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The strongest response of each filter in each window, and where it is."""
+def _pooled(model: LanguageModel, windows: np.ndarray, locate: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The strongest response of each filter in each window and, to train, where it is."""
     best, places = [], []
     for table in model.tables:
         n = WINDOW - len(table) + 1
@@ -47,7 +47,8 @@ def _pooled(model: LanguageModel, windows: np.ndarray) -> tuple[np.ndarray, list
         for k in range(1, len(table)):
             responses += table[k][windows[:, k : k + n]]
         best.append(responses.max(1))
-        places.append(responses.argmax(1) if model.languages == [] else None)
+        if locate:
+            places.append(responses.argmax(1))
     return np.maximum(np.concatenate(best, 1) + model.bias, 0), places
 
 
@@ -80,9 +81,9 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.01
     mean, square, step = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state], 0
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(len(windows)), max(len(windows) // 64, 1)):
-            model = LanguageModel([], state[: len(WIDTHS)], *state[len(WIDTHS) :])
+            model = LanguageModel(languages, state[: len(WIDTHS)], *state[len(WIDTHS) :])
             x = windows[batch]
-            pooled, places = _pooled(model, x)
+            pooled, places = _pooled(model, x, locate=True)
             error = _softmax(pooled @ model.weights + model.offset)
             error[np.arange(len(batch)), truth[batch]] -= 1
             error /= len(batch)
