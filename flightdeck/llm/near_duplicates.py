@@ -148,11 +148,13 @@ def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int,
     """Links (a, b) between the documents of ``sets`` that join all similar
     ones into the same components."""
     first = F.slice("shingles", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    buckets = sets.select(F.explode(first).alias("key"), "id", "n")
+    every = sets.select(F.explode(first).alias("key"), "id", "n")
+    # Most shingles are in one document only. They go first, by a count of the keys alone.
+    shared_keys = every.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
+    buckets = every.join(shared_keys, "key", "left_semi").checkpoint()
     sizes = (
         buckets.groupBy("key")
         .agg(F.min(F.struct("n", "id")).alias("hub"), F.count(F.lit(1)).alias("members"))
-        .where("members > 1")
         .select("key", F.col("hub.id").alias("hub"), "members")
     )
     small = buckets.join(sizes.where(F.col("members") <= SMALL_BUCKET).select("key"), "key")
@@ -211,9 +213,9 @@ def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int,
     count = lambda rows, name: rows.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
     blocks = count(rest, "left_blocks").join(count(members, "right_blocks"), "hub")
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = rest.join(blocks, "hub").select("hub", "id", place("left_blocks").alias("i"), every("right_blocks").alias("j"))
-    right = members.join(blocks, "hub").select("hub", "id", every("left_blocks").alias("i"), place("right_blocks").alias("j"))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = rest.join(blocks, "hub").select("hub", "id", place("left_blocks").alias("i"), spread("right_blocks").alias("j"))
+    right = members.join(blocks, "hub").select("hub", "id", spread("left_blocks").alias("i"), place("right_blocks").alias("j"))
     key = ["hub", "i", "j"]
     kind = sets.schema["id"].dataType.simpleString()
     columns = [*key, "id", "n", "shingles"]
