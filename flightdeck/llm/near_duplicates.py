@@ -1,8 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
 A document is the set of its shingles, runs of a few words, as 64-bit
-hashes. Two documents are linked when their sets are similar enough. Equal
-sets are folded into one first.
+hashes. Two documents are linked when their sets are similar enough. Sets go
+by a signature, so documents with equal sets count as one.
+
+Shingles are computed again from the texts wherever they are needed, as
+hashing is much cheaper than moving all hashes between machines.
 
 The join filters by prefixes with an adaptive number of matches. Sets are
 ordered by how common a shingle is, rare ones first. If two of them are
@@ -44,6 +47,8 @@ BLOCK = 1024
 # So many of the most common shingles are known to all tasks and come last in
 # every set. This only makes prefixes selective; results don't depend on it.
 COMMON_SHINGLES = 1 << 16
+# Size of the filter for sets that are compared, in bits. Sets that pass it by chance are not used.
+FILTER_BITS = 1 << 23
 
 
 def _hashed(batch: pa.RecordBatch, n_words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -83,38 +88,73 @@ def _common_shingles(texts: DataFrame, n_words: int) -> np.ndarray:
     return np.array([r.shingle for r in top.collect()], np.int64)[::-1]
 
 
-def _shingle_sets(texts: DataFrame, common: np.ndarray, n_words: int, percent: int, whole: bool) -> DataFrame:
-    """Of texts (id, text) the number ``n`` of distinct shingles, a
-    ``signature`` of the set, and its hashes, rare ones first: all of them, or
-    as many as the longest prefix needs."""
+def _shingle_sets(
+    texts: DataFrame, common: np.ndarray, n_words: int, percent: int | None = None, wanted: np.ndarray | None = None
+) -> DataFrame:
+    """Of texts (id, text) the ``signature`` of the set of shingles and the
+    number ``n`` of them, with its ``shingles``, rare ones first: those of the
+    shortest prefix for ``percent``, or all, but only of sets that pass the
+    filter ``wanted``, and once in each task; or none."""
     order = np.argsort(common)
     ranked = common[order]
 
+    def rare_first(shingles: np.ndarray) -> np.ndarray:
+        if not len(ranked):
+            return shingles
+        place = np.minimum(np.searchsorted(ranked, shingles), len(ranked) - 1)
+        rank = np.where(ranked[place] == shingles, order[place], -1)
+        return shingles[np.argsort(rank, kind="stable")]
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for first, found in _hashed(batch, n_words):
-                signature, kept = [], []
-                for shingles in found:
-                    n = len(shingles)
-                    signature.append(hashlib.blake2b(shingles, digest_size=16).digest())
-                    if n and len(ranked):
-                        place = np.minimum(np.searchsorted(ranked, shingles), len(ranked) - 1)
-                        rank = np.where(ranked[place] == shingles, order[place], -1)
-                        shingles = shingles[np.argsort(rank, kind="stable")]
-                    kept.append(shingles if whole else shingles[: n - (n * percent + 99) // 100 + 1 + n // EXTENSION])
+                rows, signatures, kept = [], [], []
+                for row, shingles in enumerate(found):
+                    signature = int.from_bytes(hashlib.blake2b(shingles, digest_size=8).digest(), "little", signed=True)
+                    if wanted is not None:
+                        slot = signature % FILTER_BITS
+                        if signature in seen or not wanted[slot // 8] >> slot % 8 & 1:
+                            continue
+                        seen.add(signature)
+                        kept.append(rare_first(shingles))
+                    elif percent is not None:
+                        n = len(shingles)
+                        kept.append(rare_first(shingles)[: n - (n * percent + 99) // 100 + 1])
+                    else:
+                        kept.append(shingles[:0])
+                    rows.append(row)
+                    signatures.append(signature)
                 lengths = np.cumsum([0, *map(len, kept)])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").slice(first, len(found)),
-                        pa.array([len(x) for x in found], pa.int64()),
-                        pa.array(signature, pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(kept))),
+                        batch.column("id").take(pa.array([first + r for r in rows], pa.int64())),
+                        pa.array(signatures, pa.int64()),
+                        pa.array([len(found[r]) for r in rows], pa.int64()),
+                        pa.ListArray.from_arrays(
+                            pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *kept]))
+                        ),
                     ],
-                    names=["id", "n", "signature", "shingles"],
+                    names=["id", "signature", "n", "shingles"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sets, f"id {kind}, n long, signature binary, shingles array<long>")
+    return texts.mapInArrow(sets, f"id {kind}, signature long, n long, shingles array<long>")
+
+
+def _filter(signatures: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets all given signatures pass."""
+    slot = F.pmod("signature", F.lit(FILTER_BITS)) + 1
+    parts = (
+        signatures.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        .collect()
+    )
+    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part in parts:
+        bits = np.frombuffer(part.bits, np.uint8)
+        wanted[(part.part - 1) * len(bits) :][: len(bits)] = bits
+    return wanted
 
 
 def _block_links(percent: int):
@@ -144,17 +184,19 @@ def _block_links(percent: int):
     return compare
 
 
-def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int, percent: int) -> DataFrame:
-    """Links (a, b) between the documents of ``sets`` that join all similar
-    ones into the same components."""
-    first = F.slice("shingles", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    every = sets.select(F.explode(first).alias("key"), "id", "n")
+def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between signatures that join all similar sets into the
+    same components."""
+    every = _shingle_sets(texts, common, n_words, percent=percent).select(
+        F.explode("shingles").alias("key"), F.col("signature").alias("id"), "n"
+    )
     # Most shingles are in one document only. They go first, by a count of the keys alone.
     shared_keys = every.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
-    buckets = every.join(shared_keys, "key", "left_semi").checkpoint()
+    buckets = every.join(shared_keys, "key", "left_semi").distinct().checkpoint()
     sizes = (
         buckets.groupBy("key")
         .agg(F.min(F.struct("n", "id")).alias("hub"), F.count(F.lit(1)).alias("members"))
+        .where("members > 1")
         .select("key", F.col("hub.id").alias("hub"), "members")
     )
     small = buckets.join(sizes.where(F.col("members") <= SMALL_BUCKET).select("key"), "key")
@@ -177,9 +219,21 @@ def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int,
         n = F.col(f"{side}_n")
         return F.slice(f"{side}_prefix", F.lit(1), (n - F.ceil(n * percent / 100) + F.col("matches")).cast("int"))
 
+    involved = pairs.select(F.col("id").alias("signature")).union(pairs.select("hub"))
+    whole = (
+        _shingle_sets(texts, common, n_words, wanted=_filter(involved))
+        .groupBy("signature")
+        .agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+        .withColumnRenamed("signature", "id")
+        .checkpoint()
+    )
+    longest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") / EXTENSION)
+
     def part(side: str) -> DataFrame:
-        return sets.select(
-            F.col("id").alias(side), F.col("n").alias(f"{side}_n"), F.col("shingles").alias(f"{side}_prefix")
+        return whole.select(
+            F.col("id").alias(side),
+            F.col("n").alias(f"{side}_n"),
+            F.slice("shingles", F.lit(1), longest.cast("int")).alias(f"{side}_prefix"),
         )
 
     compared = (
@@ -191,12 +245,6 @@ def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int,
         .where("near or large")
         .checkpoint()
     )
-    involved = compared.select("id").union(compared.select("hub")).distinct()
-    whole = (
-        _shingle_sets(texts.join(involved, "id", "left_semi"), common, n_words, percent, True)
-        .select("id", "n", "shingles")
-        .checkpoint()
-    )
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     links = (
         compared.where("near")
@@ -217,14 +265,13 @@ def _links(texts: DataFrame, sets: DataFrame, common: np.ndarray, n_words: int,
     left = rest.join(blocks, "hub").select("hub", "id", place("left_blocks").alias("i"), spread("right_blocks").alias("j"))
     right = members.join(blocks, "hub").select("hub", "id", spread("left_blocks").alias("i"), place("right_blocks").alias("j"))
     key = ["hub", "i", "j"]
-    kind = sets.schema["id"].dataType.simpleString()
     columns = [*key, "id", "n", "shingles"]
     # toDF() gives the two sides columns of their own, as both come from the same tables.
     further = (
         left.join(whole, "id").select(*columns).toDF(*columns)
         .groupBy(*key)
         .cogroup(right.join(whole, "id").select(*columns).toDF(*columns).groupBy(*key))
-        .applyInArrow(_block_links(percent), f"a {kind}, b {kind}")
+        .applyInArrow(_block_links(percent), "a long, b long")
     )
     return links.union(further)
 
@@ -248,20 +295,13 @@ def near_duplicates(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     common = _common_shingles(texts, n_words)
-    shingled = _shingle_sets(texts, common, n_words, percent, False)
-    sets = (
-        shingled.where("n > 0")
-        .groupBy("signature")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-        .checkpoint()
-    )
-    members = shingled.select("id", "n", "signature").join(
-        sets.select("signature", F.col("id").alias("first_id")), "signature", "left"
-    )
-    links = _links(texts, sets, common, n_words, percent)
-    found = members.join(components(links).withColumnRenamed("id", "first_id"), "first_id", "left")
-    return found.select(
+    members = _shingle_sets(texts, common, n_words).select("id", "signature", "n").checkpoint()
+    found = members.join(
+        components(_links(texts, common, n_words, percent)).withColumnRenamed("id", "signature"), "signature", "left"
+    ).withColumn("component", F.coalesce("component", "signature"))
+    first = found.groupBy("component").agg(F.min("id").alias("first_id"))
+    return found.join(first, "component").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
-        F.coalesce("component", "first_id", "id").alias("component_id"),
+        F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("id")).alias("component_id"),
     )
