@@ -40,7 +40,7 @@ def _extend(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("earliest < latest")
         .select("bucket", "earliest", (F.col("low") == F.col("high")).alias("same"))
     )
-    matched = runs.join(seeds, "bucket")
+    matched = runs.join(seeds, "bucket").checkpoint()
     differ = matched.where("not same").drop("same", "earliest")
     around = differ.groupBy("bucket", "around").agg(F.min("id").alias("earliest"))
     compared = differ.join(around, ["bucket", "around"])

@@ -40,7 +40,7 @@ def _refine(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("members > 1")
         .select("bucket", (F.col("low") == F.col("high")).alias("settled"))
     )
-    shared = runs.join(buckets, "bucket")
+    shared = runs.join(buckets, "bucket").checkpoint()
     open_runs = shared.where("not settled").drop("settled")
     texts = open_runs.groupBy("bucket", "around").agg(
         F.sum("n").alias("n"), F.min(F.struct("id", "first", "last", "at")).alias("run")
