@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,11 @@ CHUNK_IDS = 1 << 20
 PLANES = 4
 # Words whose ids a task remembers.
 REMEMBERED = 400_000
+# Texts encoded at a time.
+TOGETHER = 256
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts with a byte-level BPE of the tokenizers library.
 
     Such a tokenizer never merges across a space that a word follows. So the
@@ -42,25 +45,30 @@ class Encoder(dict):
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(" " + word)
-        return ids
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        parts = [re.split(r" (?=\S)", t) if re.search(r" \s", t) else t.split(" ") for t in texts]
+        first = self._encode([p.pop(0) for p in parts])
+        new = list(set().union(*parts).difference(self._known))
+        for i in range(0, len(new), 4096):
+            words = new[i : i + 4096]
+            self._known.update(zip(words, self._encode([" " + w for w in words]), strict=True))
+        return [a + b"".join(map(self._known.__getitem__, p)) for a, p in zip(first, parts, strict=True)]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        if re.search(r" \s", text):
-            first, *others = re.split(r" (?=\S)", text)
-        else:
-            first, *others = text.split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, others))
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """The worker process's encoder, which keeps its words from task to task."""
+    return Encoder(tokenizer_file)
 
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, list[dict]]:
@@ -101,13 +109,13 @@ def write_token_store(
     blocks = pa.list_(pa.struct([("n_ids", pa.int32()), ("plane_bytes", pa.list_(pa.int32()))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, shard, first = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            begin, texts = 0, []
-            column = batch.column("text")
-            size = 0
+            begin, size, texts = 0, 0, []
             for i in range(len(batch)):
-                texts.append((encoder.encode(column[i].as_py() or "")) + end)
+                if i % TOGETHER == 0:
+                    encoded = encoder.encode([t or "" for t in batch.column("text").slice(i, TOGETHER).to_pylist()])
+                texts.append(encoded[i % TOGETHER] + end)
                 size += len(texts[-1]) // 4
                 if size < CHUNK_IDS and i + 1 < len(batch):
                     continue

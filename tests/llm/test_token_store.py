@@ -17,9 +17,9 @@ def test_encoder_gives_the_tokenizers_ids():
     rng = random.Random(3)
     encoder, tokenizer = Encoder(FILE), Tokenizer.from_file(FILE)
     parts = ["a", "the", "Élan", "12", "'s", "!?", " ", "  ", "\n", "\t", "\r\n", "\x1c", " ", "　", "<|endoftext|>", "日本"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randrange(12)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_planes_round_trip():
