@@ -17,11 +17,25 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_from_text(col: str | Column) -> Column:
+    """A double from decimal text with white space around it allowed. Other
+    text gives NULL, also what a cast would take for a number: ``NaN``,
+    ``Infinity`` or a type suffix as in ``5d``."""
+    trimmed = F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), trimmed.try_cast("double"))
+
+
+def scheduled_hour(col: str | Column = "scheduled_departure_time") -> Column:
+    """The first two digits of an ``HHMM`` clock, with hour 24 as 0; NULL
+    unless the clock is exactly four digits."""
+    hour = _col(col).substr(1, 2).cast("int")
+    return F.when(_col(col).rlike(r"^[0-9]{4}$"), F.when(hour == 24, 0).otherwise(hour))
+
+
 def arrival_delay_minutes(col: str | Column = "arrival_delay") -> Column:
     """The text ``arrival_delay`` as a double: surrounding white space is
     trimmed, and empty or non-numeric text gives NULL."""
-    trimmed = F.regexp_replace(_col(col), r"^\s+|\s+$", "")
-    return trimmed.try_cast("double")
+    return number_from_text(col)
 
 
 def is_delayed(

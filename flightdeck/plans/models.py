@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.functions.columns import arrival_delay_minutes, ratio
+from flightdeck.functions.columns import arrival_delay_minutes, ratio, scheduled_hour
 from flightdeck.operators.lookup import bounded_broadcast
 from flightdeck.plans.punctuality import exact_percentiles
 
@@ -31,8 +31,7 @@ def schedule_facts(flights: DataFrame) -> DataFrame:
     """The flights with the pre-departure features added: the scheduled hour
     (0-23, NULL when the clock is not four digits) and text forms of the
     calendar parts for one-hot encoding."""
-    sched = F.col("scheduled_departure_time")
-    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+    hour = scheduled_hour()
     return (
         flights.withColumn("_hour", F.coalesce(hour, F.lit(-1)).cast("string"))
         .withColumn("_month", F.col("month").cast("string"))

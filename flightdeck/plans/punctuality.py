@@ -21,6 +21,7 @@ from flightdeck.functions.columns import (
     is_delayed,
     percent_half_up,
     ratio,
+    scheduled_hour,
 )
 from flightdeck.operators.lookup import join_names
 from flightdeck.operators.topk import top_k_per_group
@@ -55,13 +56,6 @@ def on_time_by_route(flights: DataFrame) -> DataFrame:
     return _on_time(per_route, "flights", "delayed", "on_time_percentage")
 
 
-def _scheduled_hour() -> F.Column:
-    """Hour of day of the scheduled departure clock (hour 24 is 0); NULL
-    unless the clock is exactly four digits."""
-    sched = F.col("scheduled_departure_time")
-    return F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
-
-
 def route_delay_by_hour_heatmap(flights: DataFrame) -> DataFrame:
     """Flights, delayed flights and on-time percentage per directed route and
     scheduled departure hour: a route-by-hour grid that shows which routes
@@ -69,7 +63,7 @@ def route_delay_by_hour_heatmap(flights: DataFrame) -> DataFrame:
     that is not four digits are left out."""
     per_cell = (
         flights.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-        .select("origin_airport", "destination_airport", _scheduled_hour().alias("hour"), is_delayed().alias("_late"))
+        .select("origin_airport", "destination_airport", scheduled_hour().alias("hour"), is_delayed().alias("_late"))
         .where(F.col("hour").isNotNull())
         .groupBy("origin_airport", "destination_airport", "hour")
         .agg(F.count(F.lit(1)).alias("flights"), F.count_if("_late").alias("delayed"))
@@ -80,7 +74,7 @@ def route_delay_by_hour_heatmap(flights: DataFrame) -> DataFrame:
 def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
     """Departure delay profile by scheduled hour of day (hour 24 is 0)."""
     rows = flights.where(F.col("departure_delay").isNotNull()).select(
-        _scheduled_hour().alias("hour"), "departure_delay"
+        scheduled_hour().alias("hour"), "departure_delay"
     ).where(F.col("hour").isNotNull())
     return (
         rows.groupBy("hour")

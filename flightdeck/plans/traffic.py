@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions.columns import flight_date, ratio
+from flightdeck.functions.columns import flight_date, ratio, scheduled_hour
 from flightdeck.operators.lookup import bounded_broadcast
 from flightdeck.operators.topk import top_k_per_group
 
@@ -161,8 +161,7 @@ def airport_departure_peaks(flights: DataFrame) -> DataFrame:
 
     Rows are counted per (origin, date, hour) first, with map-side partial
     aggregation, so the peak is picked among at most 24 rows per airport-day."""
-    sched = F.col("scheduled_departure_time")
-    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+    hour = scheduled_hour()
     hourly = (
         flights.where((F.col("cancelled") == 0) & F.col("origin_airport").isNotNull())
         .select("origin_airport", flight_date().alias("flight_date"), hour.alias("hour"))
@@ -367,8 +366,7 @@ def taxi_out_congestion_by_hour(flights: DataFrame) -> DataFrame:
     against how busy the hour is. Rows whose scheduled departure is not four
     digits are left out; a row with an invalid date still counts as a
     departure but adds no date."""
-    sched = F.col("scheduled_departure_time")
-    hour = F.when(sched.rlike(r"^[0-9]{4}$"), F.pmod(sched.substr(1, 2).cast("int"), F.lit(24)))
+    hour = scheduled_hour()
     rows = (
         flights.where((F.col("cancelled") == 0) & F.col("origin_airport").isNotNull())
         .select("origin_airport", hour.alias("hour"), flight_date().alias("flight_date"), "taxi_out")

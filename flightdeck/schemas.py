@@ -93,10 +93,10 @@ TABLE_SCHEMAS = {
 }
 
 TABLE_COMMENTS = {
-    "flights": "One row per flight record",
-    "airlines": "Airline codes and names",
-    "airports": "Airport codes, names and places",
-    "cancellation_reasons": "Fixed lookup of cancellation reason codes",
+    "flights": "Flights flown, cancelled or diverted, with clocks, delays and delay causes",
+    "airlines": "Carriers by two-character code",
+    "airports": "Airports by three-letter code, with place and coordinates",
+    "cancellation_reasons": "Text of each cancellation reason code",
 }
 
 # The cancellation-reason lookup: code and text, in code order.

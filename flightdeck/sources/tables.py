@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.schemas import FLIGHT_EVENTS_SCHEMA, TABLE_SCHEMAS
 
 
+# File streams skip files much older than the newest one unless told otherwise.
+NO_AGE_LIMIT = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

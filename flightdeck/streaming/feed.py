@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import flight_date
+from flightdeck.sources.tables import NO_AGE_LIMIT
 from flightdeck.schemas import FEED_FLIGHT_KEY, FLIGHT_EVENTS_SCHEMA
 
 EVENT_COLUMNS = [f.name for f in FLIGHT_EVENTS_SCHEMA.fields]
@@ -49,6 +50,7 @@ def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
     return (
         spark.readStream.schema(FLIGHT_EVENTS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(feed_dir)
     )
 
@@ -128,8 +130,8 @@ def departure_windows(events: DataFrame, limit_seconds: int = DEPARTURE_LATENESS
     """DEPARTED messages per origin and one-hour tumbling event-time window,
     dropping messages received more than ``limit_seconds`` after their
     event time; with ``window_date`` for partitioning."""
-    lag = F.unix_timestamp("received_ts") - F.unix_timestamp("event_ts")
-    on_time = events.where((event_kind() == "DEPARTED") & (lag <= limit_seconds))
+    latest = F.col("event_ts") + F.make_dt_interval(secs=F.lit(limit_seconds))
+    on_time = events.where((event_kind() == "DEPARTED") & (F.col("received_ts") <= latest))
     return (
         on_time.groupBy("origin_airport", F.window("event_ts", "1 hour").alias("w"))
         .agg(F.count_distinct("event_id").alias("departures"))
