@@ -31,19 +31,25 @@ BLOCK_ITEMS = 16
 PASSAGE = 128
 STEP = 64
 K1, B = 1.2, 0.75
+# Scores that a task holds at a time.
+SCORES = 1 << 20
 
 
 class Index(NamedTuple):
     """``terms`` are sorted hashes. The postings ``starts[t]:starts[t + 1]``
-    of a term have its largest ``weight`` in a ``block``; ``items`` has the
-    terms and weights of each item, and the n-grams of its question and answer."""
+    of a term have its largest ``weight`` in a ``block``, and the
+    ``item`` postings its weight in each item. ``items`` has each item's id and
+    the n-grams of its question and answer."""
 
     terms: np.ndarray
     best: np.ndarray
     starts: np.ndarray
     block: np.ndarray
     weight: np.ndarray
-    items: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    item_starts: np.ndarray
+    item: np.ndarray
+    item_weight: np.ndarray
+    items: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def _words(texts: list[str]) -> list[np.ndarray]:
@@ -71,12 +77,13 @@ def build_index(items: list[tuple[int, str]], n_words: int) -> Index:
     counted = [np.unique(t, return_counts=True) for t in texts]
     terms, df = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
     rarity = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-    entries, postings = [], {}
+    entries, postings, exact = [], {}, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for place, ((own, n), text) in enumerate(zip(counted, texts, strict=True)):
         at = np.searchsorted(terms, own)
         weight = rarity[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / length))
         weight /= weight.sum()
-        entries.append((items[place][0], at, weight, _ngrams(questions[place], n_words), _ngrams(answers[place], n_words)))
+        exact.append((at, np.full(len(at), place), weight))
+        entries.append((items[place][0], _ngrams(questions[place], n_words), _ngrams(answers[place], n_words)))
         for t, w in zip(at.tolist(), weight.tolist(), strict=True):
             key = (t, place // BLOCK_ITEMS)
             postings[key] = max(postings.get(key, 0.0), w)
@@ -85,7 +92,22 @@ def build_index(items: list[tuple[int, str]], n_words: int) -> Index:
     term = np.array([t for t, _ in keys], np.int64)
     best = np.zeros(len(terms))
     np.maximum.at(best, term, weight)
-    return Index(terms, best, np.searchsorted(term, np.arange(len(terms) + 1)), np.array([b for _, b in keys], np.int64), weight, entries)
+    item_term, item, item_weight = map(np.concatenate, zip(*exact, strict=True))
+    order = np.argsort(item_term, kind="stable")
+    every = np.arange(len(terms) + 1)
+    return Index(
+        terms, best,
+        np.searchsorted(term, every), np.array([b for _, b in keys], np.int64), weight,
+        np.searchsorted(item_term[order], every), item[order], item_weight[order],
+        entries,
+    )
+
+
+def _sums(starts, groups, weights, passage, term, shape) -> np.ndarray:
+    """For each passage and group, the sum of the weights that its terms have there."""
+    n = starts[term + 1] - starts[term]
+    at = np.arange(n.sum()) + np.repeat(starts[term] - np.cumsum(n) + n, n)
+    return np.bincount(np.repeat(passage, n) * shape[1] + groups[at], weights[at], shape[0] * shape[1]).reshape(shape)
 
 
 def _retrieve(index: Index, own: Units, threshold: float) -> Iterator[tuple[int, int, int, int, float]]:
@@ -97,19 +119,23 @@ def _retrieve(index: Index, own: Units, threshold: float) -> Iterator[tuple[int,
     row = np.repeat(np.arange(len(passages)), passages)
     begin = own.bounds[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
     end = np.minimum(begin + PASSAGE, own.bounds[row + 1])
-    for i in np.flatnonzero(bound[end] - bound[begin] >= threshold - 1e-9).tolist():
-        a, b = int(begin[i]), int(end[i])
-        terms = np.unique(place[a:b][known[a:b]])
-        if index.best[terms].sum() < threshold:
-            continue
-        spans = [slice(x, y) for x, y in zip(index.starts[terms].tolist(), index.starts[terms + 1].tolist(), strict=True)]
-        reach = np.bincount(np.concatenate([index.block[s] for s in spans]), np.concatenate([index.weight[s] for s in spans]))
-        for block in np.flatnonzero(reach >= threshold - 1e-9).tolist():
-            for item in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(index.items))):
-                _, own_terms, weight, *_ = index.items[item]
-                score = float(weight[np.isin(own_terms, terms, assume_unique=True)].sum())
-                if score >= threshold:
-                    yield int(row[i]), a, b, item, score
+    least = threshold - 1e-9
+    left = np.flatnonzero(bound[end] - bound[begin] >= least)
+    blocks = -(-len(index.items) // BLOCK_ITEMS)
+    together = max(SCORES // len(index.items), 1)
+    for start in range(0, len(left), together):
+        some = left[start : start + together]
+        length = end[some] - begin[some]
+        word = np.arange(length.sum()) + np.repeat(begin[some] - np.cumsum(length) + length, length)
+        pairs = np.repeat(np.arange(len(some)), length) * len(index.terms) + place[word]
+        passage, term = np.divmod(np.unique(pairs[known[word]]), len(index.terms))
+        reach = _sums(index.starts, index.block, index.weight, passage, term, (len(some), blocks))
+        open_ = (reach >= least).any(1)[passage]
+        scores = _sums(
+            index.item_starts, index.item, index.item_weight, passage[open_], term[open_], (len(some), len(index.items))
+        )
+        for i, item in np.argwhere(scores >= least).tolist():
+            yield int(row[some[i]]), int(begin[some[i]]), int(end[some[i]]), item, float(scores[i, item])
 
 
 def find_benchmark_items(
@@ -154,7 +180,7 @@ def find_benchmark_items(
                     for row, a, b, item, score in _retrieve(index, own, threshold):
                         a, b = max(a - STEP, own.bounds[row]), min(b + STEP, own.bounds[row + 1])
                         grams = _ngrams(own.hash[a:b], n_words)
-                        name, _, _, *sides = index.items[item]
+                        name, *sides = index.items[item]
                         question, answer = (
                             float(np.isin(s, grams).mean() if len(s) > 1 or b - a < n_words else _has(own.hash[a:b], s[0], n_words))
                             for s in sides
