@@ -22,7 +22,7 @@ from flightdeck.llm.text_arrays import slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 12
+FILTERS = 8
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -38,8 +38,8 @@ class LanguageModel(NamedTuple):
     offset: np.ndarray
 
 
-def _pooled(model: LanguageModel, windows: np.ndarray, locate: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The strongest response of each filter in each window and, to train, where it is."""
+def _pooled(model: LanguageModel, windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The strongest response of each filter in each window, and where it is."""
     best, places = [], []
     for table in model.tables:
         n = WINDOW - len(table) + 1
@@ -47,11 +47,35 @@ def _pooled(model: LanguageModel, windows: np.ndarray, locate: bool = False) ->
         for k in range(1, len(table)):
             responses += table[k][windows[:, k : k + n]]
         best.append(responses.max(1))
-        if locate:
-            places.append(responses.argmax(1))
+        places.append(responses.argmax(1))
     return np.maximum(np.concatenate(best, 1) + model.bias, 0), places
 
 
+class Predictor:
+    """A trained model with the filters' shares of two neighbouring bytes
+    added up in advance, which halves the look-ups."""
+
+    def __init__(self, model: LanguageModel):
+        self._model = model
+        self._filters = [
+            [(t[k][:, None] + t[k + 1]).reshape(1 << 16, -1) if k + 1 < len(t) else t[k] for k in range(0, len(t), 2)]
+            for t in model.tables
+        ]
+
+    def __call__(self, windows: np.ndarray) -> np.ndarray:
+        """The probability of each language in each window."""
+        pairs = windows[:, :-1].astype(np.intp) * 256 + windows[:, 1:]
+        best = []
+        for table, shares in zip(self._model.tables, self._filters, strict=True):
+            n = WINDOW - len(table) + 1
+            responses = shares[0].take(pairs[:, :n], 0)
+            for i, share in enumerate(shares[1:], 1):
+                responses += share.take((pairs if len(share) > 256 else windows)[:, 2 * i : 2 * i + n], 0)
+            best.append(responses.max(1))
+        pooled = np.maximum(np.concatenate(best, 1) + self._model.bias, 0)
+        return _softmax(pooled @ self._model.weights + self._model.offset)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(1, keepdims=True))
     return scores / scores.sum(1, keepdims=True)
@@ -83,7 +107,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.01
         for batch in np.array_split(rng.permutation(len(windows)), max(len(windows) // 64, 1)):
             model = LanguageModel(languages, state[: len(WIDTHS)], *state[len(WIDTHS) :])
             x = windows[batch]
-            pooled, places = _pooled(model, x, locate=True)
+            pooled, places = _pooled(model, x)
             error = _softmax(pooled @ model.weights + model.offset)
             error[np.arange(len(batch)), truth[batch]] -= 1
             error /= len(batch)
@@ -132,6 +156,7 @@ def predict_languages(
     kind = docs.schema[id_column].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = Predictor(model) if model else None
         for batch in batches:
             found, scores = [], []
             for texts in slices(batch.column("text"), 1 << 17):
@@ -142,12 +167,7 @@ def predict_languages(
                 shares = iter(())
                 if rows:
                     windows = np.concatenate(rows)
-                    chance = np.concatenate(
-                        [
-                            _softmax(_pooled(model, windows[i : i + 64])[0] @ model.weights + model.offset)
-                            for i in range(0, len(windows), 64)
-                        ]
-                    )
+                    chance = np.concatenate([chances(windows[i : i + 64]) for i in range(0, len(windows), 64)])
                     counts = [len(r) for r in rows]
                     shares = iter(np.add.reduceat(chance, np.cumsum([0, *counts[:-1]])) / np.array(counts)[:, None])
                 for k in known:
