@@ -27,6 +27,7 @@ returns no more links than it has documents.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm.components import components
 from flightdeck.llm.text_arrays import Hashes, slices, words
-from flightdeck.sources.tables import checkpoint_root
+from flightdeck.sources.tables import checkpoint_root, new_work_dir
 
 # A prefix can be lengthened by one shingle in so many.
 EXTENSION = 20
@@ -157,6 +158,28 @@ def _filter(signatures: DataFrame) -> np.ndarray:
     return wanted
 
 
+def _by_signature(sets: DataFrame) -> DataFrame:
+    """One row (id, n, shingles) for each signature, written in buckets of the
+    signature. Later joins on it then leave these rows where they are."""
+    spark = sets.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "shingle-sets")
+    table = f"shingle_sets_{uuid.uuid4().hex}"
+    (
+        sets.repartition(buckets, "signature")
+        .groupBy("signature")
+        .agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+        .withColumnRenamed("signature", "id")
+        .write.bucketBy(buckets, "id")
+        .sortBy("id")
+        .saveAsTable(table, path=path)
+    )
+    whole = spark.table(table)
+    # The files stay; only the name was needed, as Spark keeps buckets of named tables alone.
+    spark.sql(f"DROP TABLE {table}")
+    return whole
+
+
 def _block_links(percent: int):
     """Compares two blocks of documents (id, n, shingles) and returns the
     links (a, b) of a spanning forest of all links between them."""
@@ -214,19 +237,16 @@ def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) ->
         .agg(F.max("members").alias("cost"), F.lit(True).alias("large"))
     )
     pairs = within.union(to_hub).checkpoint()
+    # A hub with many members gets copies, so that they can be compared with it in several tasks.
+    copies = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("copies")).checkpoint()
+    copy = F.pmod(F.xxhash64("id"), F.col("copies")).alias("copy")
 
     def prefix(side: str) -> Column:
         n = F.col(f"{side}_n")
         return F.slice(f"{side}_prefix", F.lit(1), (n - F.ceil(n * percent / 100) + F.col("matches")).cast("int"))
 
     involved = pairs.select(F.col("id").alias("signature")).union(pairs.select("hub"))
-    whole = (
-        _shingle_sets(texts, common, n_words, wanted=_filter(involved))
-        .groupBy("signature")
-        .agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-        .withColumnRenamed("signature", "id")
-        .checkpoint()
-    )
+    whole = _by_signature(_shingle_sets(texts, common, n_words, wanted=_filter(involved)))
     longest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") / EXTENSION)
 
     def part(side: str) -> DataFrame:
@@ -236,12 +256,17 @@ def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) ->
             F.slice("shingles", F.lit(1), longest.cast("int")).alias(f"{side}_prefix"),
         )
 
+    def copied(hubs: DataFrame) -> DataFrame:
+        return hubs.join(copies, "hub").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+
     compared = (
-        pairs.join(part("id"), "id")
-        .join(part("hub"), "hub")
+        pairs.join(copies, "hub")
+        .select("id", "hub", "cost", "large", copy)
+        .join(part("id"), "id")
+        .join(copied(part("hub")), ["hub", "copy"])
         .withColumn("matches", 1 + F.least(F.floor(F.log2("cost")), F.floor(F.least("id_n", "hub_n") / EXTENSION)))
         .withColumn("near", F.size(F.array_intersect(prefix("id"), prefix("hub"))) >= F.col("matches"))
-        .select("id", "hub", "large", "near")
+        .select("id", "hub", "copy", "large", "near")
         .where("near or large")
         .checkpoint()
     )
@@ -249,7 +274,10 @@ def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) ->
     links = (
         compared.where("near")
         .join(whole, "id")
-        .join(whole.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles")), "hub")
+        .join(
+            copied(whole.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))),
+            ["hub", "copy"],
+        )
         .withColumn("shared", shared)
         .where(F.col("shared") * 100 >= (F.col("n") + F.col("hub_n") - F.col("shared")) * percent)
         .select(F.col("id").alias("a"), F.col("hub").alias("b"))
