@@ -2,8 +2,8 @@
 
 Dimensions are small (airlines, airports), but nothing in the data enforces
 that. ``bounded_broadcast`` proves the bound before hinting a broadcast: it
-counts at most ``max_rows + 1`` rows of the projected dimension, which costs
-one small job and stays bounded even when the dimension is huge. Past the
+counts the rows of the projected dimension, which Parquet answers from its
+metadata. Past the
 bound the join is left to Catalyst and adaptive execution, which plan a
 shuffled join instead.
 """
@@ -20,9 +20,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions.columns import arrival_delay_minutes, ratio, scheduled_hour
 from flightdeck.operators.lookup import bounded_broadcast
 from flightdeck.plans.punctuality import exact_percentiles
+from flightdeck.sources.tables import checkpoint_root
 
 TRAIN_YEARS = (2014, 2015)
 SCORE_YEAR = 2016
@@ -97,11 +98,12 @@ def cancellation_classifier(flights: DataFrame) -> DataFrame:
     return _classify(train, score, "_label")
 
 
-# Groupings of the median model, most specific first; a group needs at least
-# MIN_GROUP_ROWS training rows, otherwise the next grouping answers. The
-# empty grouping is the global median.
-MEDIAN_LEVELS = [("airline", "_hour"), ("_hour",), ()]
-MIN_GROUP_ROWS = 200
+# Groupings of the median model, from all rows to the most specific.
+MEDIAN_LEVELS = [(), ("_hour",), ("airline", "_hour")]
+# A group's own median counts as much as the wider group's once it has so many rows.
+PRIOR_ROWS = 200
+# Departures that pull an airport's growth towards none.
+PRIOR_DEPARTURES = 100
 
 
 def _group_key(cols) -> F.Column:
@@ -112,32 +114,30 @@ def _group_key(cols) -> F.Column:
 
 def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     """Arrival delay in minutes for 2016 rows with a known arrival delay,
-    predicted as the training median (2014-2015) of the most specific group
-    of the row with enough history: same airline and scheduled hour, else
-    same hour, else all rows. The median is the best constant under absolute
-    error, so each group's prediction minimizes the error of its own past.
+    predicted from training medians (2014-2015): the median of all rows is
+    moved towards that of the row's scheduled hour, and this towards that of
+    its airline and hour, each by the weight of the group's history. The median
+    is the best constant under absolute error.
 
     Medians are exact, from counts per (group, value), so a large group never
     sits in one task; the fitted model is one small table per grouping,
-    joined to the rows to score with a size-checked broadcast."""
+    written once and joined with a size-checked broadcast."""
     facts = schedule_facts(flights).withColumn("_arr", arrival_delay_minutes()).where(F.col("_arr").isNotNull())
     train = facts.where(F.col("year").isin(*TRAIN_YEARS))
     scored = facts.where(F.col("year") == SCORE_YEAR)
-    prediction = []
+    checkpoint_root(flights.sparkSession)
+    predicted = F.lit(None).cast("double")
     for level, cols in enumerate(MEDIAN_LEVELS):
         keyed = train.select(_group_key(cols).alias("_g"), "_arr")
-        medians = (
-            exact_percentiles(keyed, "_g", "_arr", {"_median": 0.5})
-            .where(F.col("flights") >= (MIN_GROUP_ROWS if cols else 1))
-            .select(F.col("_g").alias(f"_g{level}"), F.col("_median").alias(f"_m{level}"))
+        medians = exact_percentiles(keyed, "_g", "_arr", {"_median": 0.5}).select(
+            F.col("_g").alias(f"_g{level}"), F.col("_median").alias(f"_m{level}"), F.col("flights").alias(f"_n{level}")
         )
         scored = scored.withColumn(f"_g{level}", _group_key(cols)).join(
-            bounded_broadcast(medians), f"_g{level}", "left"
+            bounded_broadcast(medians.checkpoint()), f"_g{level}", "left"
         )
-        prediction.append(F.col(f"_m{level}"))
-    return scored.select(
-        *OUTPUT_KEY, F.col("_arr").alias("actual"), F.coalesce(*prediction).cast("double").alias("predicted")
-    )
+        own, rows = F.col(f"_m{level}"), F.col(f"_n{level}")
+        predicted = F.coalesce((own * rows + predicted * PRIOR_ROWS) / (rows + PRIOR_ROWS), predicted, own)
+    return scored.select(*OUTPUT_KEY, F.col("_arr").alias("actual"), predicted.cast("double").alias("predicted"))
 
 
 def airport_profiles(flights: DataFrame) -> DataFrame:
@@ -172,7 +172,8 @@ def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 11) -> Da
     """Airports grouped into ``k`` clusters by k-means on their standardized
     delay, cancellation and taxi-time profile. Missing profile values are
     taken as the mean over airports."""
-    profiles = airport_profiles(flights)
+    checkpoint_root(flights.sparkSession)
+    profiles = airport_profiles(flights).checkpoint()
     means = profiles.agg(*[F.avg(c).alias(c) for c in PROFILE_FEATURES]).first().asDict()
     filled = profiles.fillna({c: float(means[c] or 0.0) for c in PROFILE_FEATURES})
     pipeline = Pipeline(
@@ -188,9 +189,9 @@ def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 11) -> Da
 
 def departure_volume_forecast(flights: DataFrame, base_years=(2014, 2015), target_year: int = 2016) -> DataFrame:
     """Monthly departures per origin for ``target_year``: the later base
-    year's month scaled by the airport's year-over-year growth (capped to
-    a factor between 0.5 and 2), or the month itself when the airport has
-    no earlier year. The actual departures, where known, are included for
+    year's month scaled by the airport's year-over-year growth. Growth is
+    taken with PRIOR_DEPARTURES more in both years, as a few flights say little
+    about a trend, and is none when the airport has no earlier year. The actual departures, where known, are included for
     evaluation."""
     first, last = base_years
     monthly = (
@@ -209,7 +210,7 @@ def departure_volume_forecast(flights: DataFrame, base_years=(2014, 2015), targe
     )
     growth = F.when(
         F.col("_t_first") > 0,
-        F.least(F.lit(2.0), F.greatest(F.lit(0.5), ratio("_t_last", "_t_first"))),
+        ratio(F.coalesce("_t_last", F.lit(0)) + PRIOR_DEPARTURES, F.col("_t_first") + PRIOR_DEPARTURES),
     ).otherwise(F.lit(1.0))
     joined = pivot.join(totals, "origin_airport").where(F.col("_last").isNotNull() | F.col("_first").isNotNull())
     base = F.coalesce(F.col("_last").cast("double"), F.col("_first").cast("double"))

@@ -92,7 +92,7 @@ def two_hop_reachability(flights: DataFrame) -> DataFrame:
     )
 
 
-def min_hops_from_hub(flights: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def min_hops_from_hub(flights: DataFrame) -> DataFrame:
     """Fewest directed legs from the busiest origin (most rows, ties to the
     smallest code) to every reachable airport; the hub itself has 0."""
     hub = (
@@ -107,7 +107,7 @@ def min_hops_from_hub(flights: DataFrame, max_steps: int = 10_000) -> DataFrame:
     visited = _materialize(hub)
     frontier = visited
     step = 0
-    while step < max_steps:
+    while not frontier.isEmpty():
         step += 1
         reached = (
             frontier.join(edges, frontier["airport_code"] == edges["src"])
@@ -117,13 +117,11 @@ def min_hops_from_hub(flights: DataFrame, max_steps: int = 10_000) -> DataFrame:
             .select("airport_code", F.lit(step).alias("hops"))
         )
         frontier = _materialize(reached)
-        if frontier.isEmpty():
-            break
         visited = _materialize(visited.unionByName(frontier))
     return visited
 
 
-def route_connected_components(flights: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def route_connected_components(flights: DataFrame) -> DataFrame:
     """Connected components of the undirected airport graph (any row with
     both codes known, cancelled included): each airport's component is the
     smallest code in it, with the component's size.
@@ -136,7 +134,8 @@ def route_connected_components(flights: DataFrame, max_steps: int = 10_000) -> D
         directed.union(directed.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     )
     labels = _materialize(edges.select(F.col("u").alias("airport_code")).distinct().withColumn("component", F.col("airport_code")))
-    for _ in range(max_steps):
+    changed = 1
+    while changed:
         offered = edges.join(labels.withColumnRenamed("airport_code", "u"), "u").select(
             F.col("v").alias("airport_code"), "component"
         )
@@ -150,8 +149,6 @@ def route_connected_components(flights: DataFrame, max_steps: int = 10_000) -> D
             .count()
         )
         labels = updated
-        if changed == 0:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("airport_code", "component", "component_size")
 
@@ -163,7 +160,7 @@ def airport_pagerank(
     different known airports; an edge's weight is its number of rows. The
     rank of airports without outgoing flights is spread evenly over all
     nodes. Iterates until the ranks change by less than ``tolerance`` in
-    total (L1); ranks sum to 1.
+    total (L1), and fails if ``max_steps`` are not enough; ranks sum to 1.
 
     Each power step writes one checkpoint and runs one aggregation: the rank
     vector (one row per airport, broadcast when its size is proven small)
@@ -221,5 +218,5 @@ def airport_pagerank(
         ).first()
         ranks = updated.drop("_old")
         if change < tolerance:
-            break
-    return ranks.select("airport_code", "rank")
+            return ranks.select("airport_code", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_steps} steps")

@@ -19,9 +19,9 @@ written with dynamic partition overwrite, so a batch replayed after a failure
 rewrites its own files instead of adding rows twice. The result tables are
 recomputed from ``events`` and ``copies`` for just the month partitions a
 batch touched (flight months, event-time months or received months), which is
-idempotent as well. Reads of the stores are pruned to those partitions.
-Redelivered copies carry the flight date of their original, so a batch only
-compares its event ids with the stored events of its own flight months.
+idempotent as well. Reads of the stores are pruned to those partitions, except
+that a batch compares its event ids with those of all stored events, as a
+message can be delivered again with another flight date.
 """
 
 from __future__ import annotations
@@ -231,17 +231,11 @@ class FeedState:
             .parquet(self.path(table))
         )
 
-    def _stored(self, table: str, in_months: F.Column, before_batch: int | None = None) -> DataFrame | None:
+    def _stored(self, table: str, in_months: F.Column) -> DataFrame:
         """Rows of ``events`` or ``copies`` in the ``flight_month``
         partitions that ``in_months`` selects (a filter on the partition
-        column, so only those folders are read), optionally only from
-        batches before ``before_batch``."""
-        stored = self.read(table)
-        if stored is None:
-            return None
-        if before_batch is not None:
-            stored = stored.where(F.col("batch") < before_batch)
-        return stored.where(in_months).drop("batch", "flight_month")
+        column, so only those folders are read)."""
+        return self.read(table).where(in_months).drop("batch", "flight_month")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Applies one micro-batch of delivered messages.
@@ -261,12 +255,10 @@ class FeedState:
         in_months = F.col("flight_month").isin(known)
         if len(known) < len(months):
             in_months = in_months | F.col("flight_month").isNull()
-        earlier = self._stored("events", in_months, before_batch=batch_id)
+        stored = self.read("events")
         fresh = first_copies(batch.drop("flight_month")).withColumn("flight_month", month_of("flight_date"))
-        if earlier is not None:
-            earlier = earlier.select(F.col("event_id").alias("_id"), month_of("flight_date").alias("_month"))
-            seen = (F.col("event_id") == F.col("_id")) & F.col("flight_month").eqNullSafe(F.col("_month"))
-            fresh = fresh.join(earlier, seen, "left_anti")
+        if stored is not None:
+            fresh = fresh.join(stored.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
         self._write(fresh.withColumn("batch", F.lit(batch_id)), "events", ["flight_month", "batch"])
         self._write(batch.withColumn("batch", F.lit(batch_id)), "copies", ["flight_month", "batch"])
 

@@ -36,6 +36,8 @@ BATCH_0 = [
 BATCH_1 = [
     # delivered again one batch later
     msg(1, D1, "10", "DEPARTED", T(2015, 3, 31, 8, 5), T(2015, 3, 31, 9, 0), 5),
+    # delivered again with a flight date in another month
+    msg(2, D2, "10", "ARRIVED", T(2015, 3, 31, 10, 30), T(2015, 4, 1, 9, 0), 20),
     msg(5, D2, "13", "DEPARTED", T(2015, 4, 1, 8, 10), T(2015, 4, 1, 8, 11), 12, origin="ORD"),
     msg(6, D2, "13", "ARRIVED", T(2015, 4, 1, 10, 0), T(2015, 4, 1, 10, 0), None, origin="ORD"),
     # no flight date, delivered again one batch later
