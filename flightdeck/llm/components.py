@@ -10,7 +10,7 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: rows (id, component) for
     every id in links (a, b) that is not the smallest of its component.
 
-    Alternates two steps until every id points straight at a smallest one:
+    Alternates two steps until every id points only at the smallest one:
     first the larger neighbours of each id are linked to its smallest
     neighbour, then the smaller ones. A much-linked id is joined to one row,
     its minimum, and its links never meet in one task."""
@@ -34,5 +34,8 @@ def components(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        if edges.join(edges.select(F.col("id").alias("to")), "to", "left_semi").isEmpty():
+        # An id is settled once it has one target and is nobody's target.
+        ends = edges.select("id", F.lit(1).alias("target")).union(edges.select("to", F.lit(0)))
+        counts = ends.groupBy("id").agg(F.sum("target").alias("targets"), F.count("target").alias("links"))
+        if counts.where("targets > 0 and links > 1").isEmpty():
             return edges.withColumnRenamed("to", "component")

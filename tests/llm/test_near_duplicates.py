@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from flightdeck.llm.components import components
 from flightdeck.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, n string, id string, signature string"
@@ -57,3 +58,14 @@ def test_no_links(spark):
     rows = [(5, None, None, None, None), (6, "some words", None, None, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {5: (0, 5), 6: (1, 6)}
+
+
+def test_long_chains_stay_whole(spark):
+    rng = random.Random(6)
+    many = [rng.sample(range(start, start + 100), rng.randint(2, 30)) for start in range(0, 10_000, 100)]
+    # The short chain is alone, as others would keep the search going for it.
+    for chains in ([[1, 4, 3, 5, 2]], many):
+        links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)]
+        got = components(spark.createDataFrame(links, "a long, b long")).collect()
+        want = sorted((i, min(chain)) for chain in chains for i in chain if i != min(chain))
+        assert sorted((r.id, r.component) for r in got) == want
