@@ -9,7 +9,7 @@ Most passages are settled by upper bounds, as in block-max WAND: first the sum
 of each term's largest weight anywhere, then of its largest weight in each
 block of items. Only items in the blocks that remain are scored. A retrieved
 item is then verified: the document must have most word n-grams of the item's
-question and of its answer.
+question and of its answer. Punctuation at the ends of words does not count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class Index(NamedTuple):
     """``terms`` are sorted hashes. The postings ``starts[t]:starts[t + 1]``
     of a term have its largest ``weight`` in a ``block``, and the
     ``item`` postings its weight in each item. ``items`` has each item's id and
-    the n-grams of its question and answer."""
+    the words of its question and answer."""
 
     terms: np.ndarray
     best: np.ndarray
@@ -53,26 +54,40 @@ class Index(NamedTuple):
 
 
 def _words(texts: list[str]) -> list[np.ndarray]:
-    """The hashes of each text's words, with A-Z read as a-z."""
+    """The hashes of each text's words in lower case."""
     found = []
-    for part in slices(pa.array(texts, pa.string())):
-        own = words(part, lower_case=True)
+    for part in slices(pc.utf8_lower(pa.array(texts, pa.string()))):
+        own = words(part, bare=True)
         found += [own.hash[a:b] for a, b in zip(own.bounds[:-1], own.bounds[1:], strict=True)]
     return found
 
 
-def _ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Distinct n-grams, or the whole sequence if it is shorter."""
-    start = np.arange(max(len(hashes) - n + 1, min(len(hashes), 1)))
-    return np.unique(Hashes(hashes).of(start, np.minimum(start + n, len(hashes))))
-
-
-def build_index(items: list[tuple[int, str]], n_words: int) -> Index:
-    """Index (id, text) items. The last line or sentence is the answer, the
-    rest the question."""
-    split = [re.match(r"(?s)(.*[.?!\n])?\s*(\S.*)", text.strip()) for _, text in items]
-    items = [(i, t, m[1] or m[2], m[2]) for (i, t), m in zip(items, split, strict=True) if m]
-    texts, questions, answers = (_words([x[c] for x in items]) for c in (1, 2, 3))
+def _overlap(side: np.ndarray, own: np.ndarray, n: int) -> float:
+    """The share of the n-grams of a question or answer that a sequence of
+    words has. Short ones have shorter n-grams, so that one changed word never
+    takes most of them. Single words must stand together."""
+    n = min(max(len(side) // n, 1), n)
+    if n > 1:
+        wanted, held = (Hashes(x).of(at := np.arange(max(len(x) - n + 1, 0)), at + n) for x in (side, own))
+        return float(np.isin(np.unique(wanted), held).mean())
+    terms, width = np.unique(side), min(len(side) + 2, len(own))
+    before = np.zeros((len(terms), len(own) + 1), np.int64)
+    np.cumsum(terms[:, None] == own, axis=1, out=before[:, 1:])
+    return float((before[:, width:] > before[:, : before.shape[1] - width]).mean(0).max())
+
+
+def _sides(text: str) -> tuple[str, str]:
+    """An item's question and answer, which is its last line or sentence. Both
+    have letters or digits; an item without two such parts is both in one."""
+    for end in reversed([m.end() for m in re.finditer(r"(?<=[.?!])\s+|\n", text)]):
+        if re.search(r"\w", text[end:]) and re.search(r"\w", text[:end]):
+            return text[:end], text[end:]
+    return text, text
+
+
+def build_index(items: list[tuple[int, str]]) -> Index:
+    """Index (id, text) items."""
+    texts, questions, answers = map(_words, zip(*((t, *_sides(t)) for _, t in items), strict=True)) if items else ([], [], [])
     length = sum(map(len, texts)) / max(len(texts), 1)
     counted = [np.unique(t, return_counts=True) for t in texts]
     terms, df = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
@@ -83,7 +98,7 @@ def build_index(items: list[tuple[int, str]], n_words: int) -> Index:
         weight = rarity[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / length))
         weight /= weight.sum()
         exact.append((at, np.full(len(at), place), weight))
-        entries.append((items[place][0], _ngrams(questions[place], n_words), _ngrams(answers[place], n_words)))
+        entries.append((items[place][0], questions[place], answers[place]))
         for t, w in zip(at.tolist(), weight.tolist(), strict=True):
             key = (t, place // BLOCK_ITEMS)
             postings[key] = max(postings.get(key, 0.0), w)
@@ -152,7 +167,8 @@ def find_benchmark_items(
     """The benchmark items that each document contains: the document's id, the
     item's id, ``score`` (its best passage's), and the ``question_overlap`` and
     ``answer_overlap``, the shares of their n-grams in that passage and half a
-    passage around it. Both are at least ``overlap``.
+    passage around it. Both are at least ``overlap``. The n-grams have
+    ``n_words`` words, or a ``n_words``-th of a shorter question's or answer's.
 
     Documents without an item are not returned. Null and blank texts and items
     match nothing. Items of one text are all found. Rows that share an id count
@@ -168,23 +184,19 @@ def find_benchmark_items(
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        index = build_index([(r.item, r.text) for r in part.collect()], n_words)
+        index = build_index([(r.item, r.text) for r in part.collect()])
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
                 rows: dict[tuple[int, int], tuple] = {}
-                for part in slices(batch.column("text")) if index.items else ():
-                    own = words(part, lower_case=True)
+                for part in slices(pc.utf8_lower(batch.column("text"))) if index.items else ():
+                    own = words(part, bare=True)
                     for row, a, b, item, score in _retrieve(index, own, threshold):
                         a, b = max(a - STEP, own.bounds[row]), min(b + STEP, own.bounds[row + 1])
-                        grams = _ngrams(own.hash[a:b], n_words)
                         name, *sides = index.items[item]
-                        question, answer = (
-                            float(np.isin(s, grams).mean() if len(s) > 1 or b - a < n_words else _has(own.hash[a:b], s[0], n_words))
-                            for s in sides
-                        )
+                        question, answer = (_overlap(s, own.hash[a:b], n_words) for s in sides)
                         if min(question, answer) >= overlap:
                             key = (part.first + row, item)
                             rows[key] = max(rows.get(key, (name, 0.0)), (name, score, question, answer))
@@ -197,9 +209,3 @@ def find_benchmark_items(
 
         found = found.union(texts.mapInArrow(search, schema))
     return found.withColumnsRenamed({"id": id_column, "item": item_id_column})
-
-
-def _has(hashes: np.ndarray, gram: np.uint64, n_words: int) -> bool:
-    """Whether a single n-gram, of up to ``n_words`` words, is in the sequence."""
-    own, start = Hashes(hashes), np.arange(len(hashes))
-    return any((own.of(start[: len(hashes) - n + 1], start[: len(hashes) - n + 1] + n) == gram).any() for n in range(1, min(n_words, len(hashes)) + 1))

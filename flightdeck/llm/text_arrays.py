@@ -12,6 +12,7 @@ substring in constant time.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[list(string.punctuation.encode())] = True
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A") : ord("Z") + 1] += 32
 
@@ -121,9 +124,10 @@ def single_bytes(texts: Texts) -> Units:
     return Units(at[:-1], at[1:], _BYTE_VALUES[texts.data], np.append(texts.starts, len(texts.data)))
 
 
-def words(texts: Texts, lower_case: bool = False) -> Units:
+def words(texts: Texts, lower_case: bool = False, bare: bool = False) -> Units:
     """Maximal runs of bytes other than ASCII white space, within each text;
-    ``lower_case`` reads A-Z as a-z."""
+    ``lower_case`` reads A-Z as a-z. ``bare`` leaves out the punctuation at
+    both ends of a word, unless it has nothing else."""
     data = LOWER_CASE[texts.data] if lower_case else texts.data
     space = WHITE_SPACE[data]
     before = np.ones(len(data) + 1, bool)
@@ -135,6 +139,15 @@ def words(texts: Texts, lower_case: bool = False) -> Units:
     start = np.flatnonzero(~space & before[:-1])
     end = np.flatnonzero(~space & after[1:]) + 1
     bounds = np.searchsorted(start, np.append(texts.starts, len(data)))
+    if bare and len(start):
+        mark = PUNCTUATION[data]
+        # Typographic quotes, dashes and dots have three bytes, the first two of them E2 80.
+        wide = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+        mark[wide] = mark[wide + 1] = mark[wide + 2] = True
+        inner = np.flatnonzero(~mark & ~space)
+        first, last = np.searchsorted(inner, start), np.searchsorted(inner, end) - 1
+        some = first <= last
+        start[some], end[some] = inner[first[some]], inner[last[some]] + 1
     return Units(start, end, Hashes(_BYTE_VALUES[data]).of(start, end), bounds)
 
 

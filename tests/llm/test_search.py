@@ -51,3 +51,16 @@ def test_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want
     assert find_benchmark_items(documents, benchmark.limit(0)).count() == 0
     assert find_benchmark_items(documents.limit(0), benchmark).count() == 0
+
+
+def test_short_answers(spark):
+    question = "which of the seven rivers in the old northern valley runs dry in late summer"
+    answers = ["Ostra", 'the "Ostra."', "about 3.14", "wait...", "the small river Østra", "one of the two that meet under the old mill"]
+    items = [(i, f"{question} {i}{i}{i}? {a}") for i, a in enumerate(answers)]
+    texts = [t for _, t in items]
+    # Made-up changes: marks glued to the answer, and one other word in a longer one.
+    texts += [f"so: {t}.%%% and on" for t in texts] + [texts[4].replace("small", "smal").upper(), texts[5].replace("meet", "met")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = find_benchmark_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    found = {(r.doc_id, r.item_id) for r in got}
+    assert {(i, n) for i, n in enumerate([*range(6), *range(6), 4, 5])} <= found
