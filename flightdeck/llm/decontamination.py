@@ -1,15 +1,17 @@
 """Finding benchmark items in training documents.
 
-The items are indexed with BM25 weights, and every passage of every document
-is a query against them. An item's weights are divided by the score that it
-gives itself, so a score is the share of the item that a passage contains,
-and all items above one threshold are retrieved.
+The items are indexed with BM25 weights, long ones in parts that fit into a
+passage, and every passage of every document is a query against them. A part's
+weights are divided by the score that it gives itself, so a score is the share
+of the part that a passage contains, and all parts above one threshold are
+retrieved.
 
 Most passages are settled by upper bounds, as in block-max WAND: first the sum
 of each term's largest weight anywhere, then of its largest weight in each
-block of items. Only items in the blocks that remain are scored. A retrieved
-item is then verified: the document must have most word n-grams of the item's
-question and of its answer. Punctuation at the ends of words does not count.
+block of parts. Only parts in the blocks that remain are scored. The item of a
+retrieved part is then verified: where the whole item would lie around the
+passages, the document must have most word n-grams of its question and of its
+answer. Punctuation at the ends of words does not count.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm.text_arrays import Hashes, Units, slices, words
 
-# Items in one index, which every task holds; more are looked up in several passes.
-INDEXED_ITEMS = 20_000
-BLOCK_ITEMS = 16
+# Parts of items in one index, which every task holds; more are looked up in several passes.
+INDEXED_PARTS = 20_000
+BLOCK_PARTS = 16
 PASSAGE = 128
+# Passages start so many words apart. A part of an item has no more, so one passage holds all of it.
 STEP = 64
 K1, B = 1.2, 0.75
 # Scores that a task holds at a time.
@@ -39,17 +42,19 @@ SCORES = 1 << 20
 class Index(NamedTuple):
     """``terms`` are sorted hashes. The postings ``starts[t]:starts[t + 1]``
     of a term have its largest ``weight`` in a ``block``, and the
-    ``item`` postings its weight in each item. ``items`` has each item's id and
-    the words of its question and answer."""
+    ``part`` postings its weight in each part. ``parts`` has each part's item
+    and how many of the item's words come before and after it. ``items`` has
+    each item's id and the words of its question and answer."""
 
     terms: np.ndarray
     best: np.ndarray
     starts: np.ndarray
     block: np.ndarray
     weight: np.ndarray
-    item_starts: np.ndarray
-    item: np.ndarray
-    item_weight: np.ndarray
+    part_starts: np.ndarray
+    part: np.ndarray
+    part_weight: np.ndarray
+    parts: list[tuple[int, int, int]]
     items: list[tuple[int, np.ndarray, np.ndarray]]
 
 
@@ -87,34 +92,40 @@ def _sides(text: str) -> tuple[str, str]:
 
 def build_index(items: list[tuple[int, str]]) -> Index:
     """Index (id, text) items."""
-    texts, questions, answers = map(_words, zip(*((t, *_sides(t)) for _, t in items), strict=True)) if items else ([], [], [])
+    wholes, questions, answers = map(_words, zip(*((t, *_sides(t)) for _, t in items), strict=True)) if items else ([], [], [])
+    texts, parts = [], []
+    for place, whole in enumerate(wholes):
+        before = 0
+        for text in np.array_split(whole, -(-len(whole) // STEP)):
+            texts.append(text)
+            parts.append((place, before, len(whole) - before - len(text)))
+            before += len(text)
     length = sum(map(len, texts)) / max(len(texts), 1)
     counted = [np.unique(t, return_counts=True) for t in texts]
     terms, df = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
-    rarity = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-    entries, postings, exact = [], {}, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    rarity = np.log(1 + (len(texts) - df + 0.5) / (df + 0.5))
+    postings, exact = {}, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for place, ((own, n), text) in enumerate(zip(counted, texts, strict=True)):
         at = np.searchsorted(terms, own)
         weight = rarity[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / length))
         weight /= weight.sum()
         exact.append((at, np.full(len(at), place), weight))
-        entries.append((items[place][0], questions[place], answers[place]))
         for t, w in zip(at.tolist(), weight.tolist(), strict=True):
-            key = (t, place // BLOCK_ITEMS)
+            key = (t, place // BLOCK_PARTS)
             postings[key] = max(postings.get(key, 0.0), w)
     keys = sorted(postings)
     weight = np.array([postings[k] for k in keys])
     term = np.array([t for t, _ in keys], np.int64)
     best = np.zeros(len(terms))
     np.maximum.at(best, term, weight)
-    item_term, item, item_weight = map(np.concatenate, zip(*exact, strict=True))
-    order = np.argsort(item_term, kind="stable")
+    part_term, part, part_weight = map(np.concatenate, zip(*exact, strict=True))
+    order = np.argsort(part_term, kind="stable")
     every = np.arange(len(terms) + 1)
     return Index(
         terms, best,
         np.searchsorted(term, every), np.array([b for _, b in keys], np.int64), weight,
-        np.searchsorted(item_term[order], every), item[order], item_weight[order],
-        entries,
+        np.searchsorted(part_term[order], every), part[order], part_weight[order], parts,
+        [(i, q, a) for (i, _), q, a in zip(items, questions, answers, strict=True)],
     )
 
 
@@ -126,7 +137,7 @@ def _sums(starts, groups, weights, passage, term, shape) -> np.ndarray:
 
 
 def _retrieve(index: Index, own: Units, threshold: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """(text, first word, last word, item, score) of all passages and items above the threshold."""
+    """(text, first word, last word, part, score) of all passages and parts above the threshold."""
     place = np.minimum(np.searchsorted(index.terms, own.hash), len(index.terms) - 1)
     known = index.terms[place] == own.hash
     bound = np.append(0.0, np.cumsum(np.where(known, index.best[place], 0.0)))
@@ -136,8 +147,8 @@ def _retrieve(index: Index, own: Units, threshold: float) -> Iterator[tuple[int,
     end = np.minimum(begin + PASSAGE, own.bounds[row + 1])
     least = threshold - 1e-9
     left = np.flatnonzero(bound[end] - bound[begin] >= least)
-    blocks = -(-len(index.items) // BLOCK_ITEMS)
-    together = max(SCORES // len(index.items), 1)
+    blocks = -(-len(index.parts) // BLOCK_PARTS)
+    together = max(SCORES // len(index.parts), 1)
     for start in range(0, len(left), together):
         some = left[start : start + together]
         length = end[some] - begin[some]
@@ -147,10 +158,27 @@ def _retrieve(index: Index, own: Units, threshold: float) -> Iterator[tuple[int,
         reach = _sums(index.starts, index.block, index.weight, passage, term, (len(some), blocks))
         open_ = (reach >= least).any(1)[passage]
         scores = _sums(
-            index.item_starts, index.item, index.item_weight, passage[open_], term[open_], (len(some), len(index.items))
+            index.part_starts, index.part, index.part_weight, passage[open_], term[open_], (len(some), len(index.parts))
         )
-        for i, item in np.argwhere(scores >= least).tolist():
-            yield int(row[some[i]]), int(begin[some[i]]), int(end[some[i]]), item, float(scores[i, item])
+        for i, part in np.argwhere(scores >= least).tolist():
+            yield int(row[some[i]]), int(begin[some[i]]), int(end[some[i]]), part, float(scores[i, part])
+
+
+def _places(index: Index, own: Units, threshold: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """(text, first word, last word, item, score) of all places that may hold an
+    item. Passages with parts of one item make one place if they meet."""
+    found = []
+    for row, a, b, part, score in _retrieve(index, own, threshold):
+        item, before, after = index.parts[part]
+        a, b = max(a - STEP - before, own.bounds[row]), min(b + STEP + after, own.bounds[row + 1])
+        found.append((row, item, int(a), int(b), score))
+    found.sort()
+    while found:
+        row, item, a, b, score = found.pop()
+        while found and found[-1][:2] == (row, item) and found[-1][3] >= a:
+            _, _, a, end, other = found.pop()
+            b, score = max(b, end), max(score, other)
+        yield row, a, b, item, score
 
 
 def find_benchmark_items(
@@ -165,9 +193,10 @@ def find_benchmark_items(
     n_words: int = 5,
 ) -> DataFrame:
     """The benchmark items that each document contains: the document's id, the
-    item's id, ``score`` (its best passage's), and the ``question_overlap`` and
-    ``answer_overlap``, the shares of their n-grams in that passage and half a
-    passage around it. Both are at least ``overlap``. The n-grams have
+    item's id, ``score`` (the largest share of the item, or of one part of a
+    long item, in a passage), and the ``question_overlap`` and
+    ``answer_overlap``, the shares of their n-grams where the item lies, with
+    half a passage around it. Both are at least ``overlap``. The n-grams have
     ``n_words`` words, or a ``n_words``-th of a shorter question's or answer's.
 
     Documents without an item are not returned. Null and blank texts and items
@@ -180,7 +209,8 @@ def find_benchmark_items(
     )
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, item long, score double, question_overlap double, answer_overlap double"
-    passes = -(-items.count() // INDEXED_ITEMS)
+    parts = F.ceil(F.regexp_count("text", F.lit(r"[^ \t-\r]+")) / STEP)
+    passes = -(-(items.agg(F.sum(parts)).first()[0] or 0) // INDEXED_PARTS)
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
@@ -193,8 +223,7 @@ def find_benchmark_items(
                 rows: dict[tuple[int, int], tuple] = {}
                 for part in slices(pc.utf8_lower(batch.column("text"))) if index.items else ():
                     own = words(part, bare=True)
-                    for row, a, b, item, score in _retrieve(index, own, threshold):
-                        a, b = max(a - STEP, own.bounds[row]), min(b + STEP, own.bounds[row + 1])
+                    for row, a, b, item, score in _places(index, own, threshold):
                         name, *sides = index.items[item]
                         question, answer = (_overlap(s, own.hash[a:b], n_words) for s in sides)
                         if min(question, answer) >= overlap:

@@ -64,3 +64,14 @@ def test_short_answers(spark):
     got = find_benchmark_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
     found = {(r.doc_id, r.item_id) for r in got}
     assert {(i, n) for i, n in enumerate([*range(6), *range(6), 4, 5])} <= found
+
+
+def test_long_items(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(f"w{rng.randrange(4000)}" for _ in range(n))
+    items = [(n, f"{prose(n)}. {prose(12)}? {prose(3)}") for n in (100, 250, 450, 3000)]
+    docs = [(n, f"{prose(500)} {text} {prose(90)}") for n, text in items]
+    docs += [(-n, f"{prose(50)} {' '.join(text.split()[: n // 3])} {prose(50)}") for n, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n, _ in items]
