@@ -19,7 +19,10 @@ from flightdeck.sources.tables import new_work_dir, read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
-    found = predict_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model)
     return docs.join(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,0 +1,13 @@
+"""The corpus stages on rows that lack labels or ids. Texts are made up."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def test_language_stage_without_labels(spark):
+    rows = [(1, "some words", None, "a"), (2, None, None, "a"), (3, "12 !", None, "a"), (4, "é", None, None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
