@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, written as Parquet
 in between, and applies one operator of :mod:`flightdeck.llm`. All but the
-last return rows with the columns of the documents."""
+last return rows with the columns of the documents. They go by the place of a
+row in its file, so ids may be null or repeated."""
 
 from __future__ import annotations
 
@@ -17,32 +18,49 @@ from flightdeck.llm.source_mix import mix_sources
 from flightdeck.sources.tables import new_work_dir, read_table
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which no two rows of stored documents share. It sorts by
+    id, null last, and then by what the row holds."""
+    row = F.struct(
+        F.col("doc_id").isNull().alias("missing"),
+        F.col("doc_id").alias("doc_id"),
+        F.xxhash64(*docs.columns).alias("content"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("place"),
+    )
+    return docs.select("*", row.alias("_row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
     model = train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model)
-    return docs.join(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_rows(docs)
+    found = predict_languages(rows, model, id_column="_row").where(F.col("lang_pred") == UNKNOWN)
+    return rows.join(found.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs, n_words=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _with_rows(docs)
+    first = near_duplicates(rows, id_column="_row", n_words=5, percent=80).where("_row = component_id")
+    return rows.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark table."""
-    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_rows(docs)
+    found = find_benchmark_items(rows, read_table(spark, data_dir, "benchmark"), id_column="_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    rows = _with_rows(docs)
+    copies = mix_sources(rows, row_column="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     return (
-        docs.join(copies, "doc_id")
+        rows.join(copies, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(docs.columns)
     )

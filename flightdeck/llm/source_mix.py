@@ -121,6 +121,7 @@ def mix_sources(
     weights: tuple[float, ...] = (3, 1, 2),
     epochs: float = 1.5,
     max_copies: int = 2,
+    row_column: str | None = None,
 ) -> DataFrame:
     """How often each document enters a mix of ``epochs`` times the corpus in
     which the sources have the given weights (see :func:`source_targets`).
@@ -132,12 +133,15 @@ def mix_sources(
     words at most. The same rows always give the same copies.
 
     A null source is a source of its own. A null or blank text has size 0 and
-    rate 1. Rows without an id, or sharing one, are documents like others."""
+    rate 1. Rows without an id, or sharing one, are documents like others;
+    ``row_column``, which is returned too, can tell them apart."""
     checkpoint_root(docs.sparkSession)
+    row = [row_column] if row_column else []
     sizes = docs.select(
         F.col(id_column).alias("id"),
         F.col(source_column).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *row,
     ).withColumn("stratum", F.pmod(F.xxhash64("id", "size"), F.lit(STRATA)).cast("int"))
     sizes = sizes.checkpoint()
     cells = sizes.groupBy("source", "size", "stratum").agg(F.count(F.lit(1)).alias("n")).checkpoint()
@@ -161,7 +165,7 @@ def mix_sources(
         F.col("source").alias("s"), F.col("size").alias("z"), F.col("stratum").alias("t"),
         "rate", "passed", "source_size", "target",
     )
-    place = F.row_number().over(Window.partitionBy("source", "size", "stratum").orderBy("id"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "stratum").orderBy("id", *row))
     end = F.col("passed") + F.col("rate") * F.col("place") + 0.5
     copies = F.floor(end) - F.floor(end - F.col("rate"))
     return (
@@ -169,6 +173,6 @@ def mix_sources(
         .join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("stratum") == F.col("t")))
         .select(
             F.col("id").alias(id_column), "source", "size", "source_size", "target", "rate",
-            F.least(copies, F.lit(max_copies)).cast("int").alias("copies"),
+            F.least(copies, F.lit(max_copies)).cast("int").alias("copies"), *row,
         )
     )
