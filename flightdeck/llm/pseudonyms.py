@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses.
 
 A value is found by its pattern and then validated, so other numbers stay as
-they are. It is replaced by another valid value in the same format. The
+they are; of phone numbers the format alone decides. It is replaced by another
+valid value in the same format. The
 replacement is a keyed permutation, a Feistel network over all values of the
 kind: equal values get equal pseudonyms in every document and in every
 spelling, and different values never share one. Nobody can undo it or link it
@@ -82,12 +83,9 @@ def _card(text: str, key: bytes) -> str | None:
     return _refill(text, body + luhn_digit(body))
 
 
-def _phone(text: str, key: bytes) -> str | None:
+def _phone(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    valid = lambda x: x >= 2 * 10**9 and x // 10**6 % 10 >= 2
-    if not valid(int(digits[-10:])):
-        return None
-    return _refill(text, digits[:-10] + str(_among(int(digits[-10:]), 10**10, key, "phone", valid)))
+    return _refill(text, digits[:-10] + f"{permute(int(digits[-10:]), 10**10, key, 'phone'):010d}")
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -180,7 +178,7 @@ def pseudonymise_documents(
     docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Replace, in every text, valid payment cards (Luhn), IBANs (mod 97),
-    social security numbers, North American phone numbers, IPv4 addresses and
+    social security numbers, all numbers in a North American phone format, IPv4 addresses and
     calendar dates, as well as the names in e-mail addresses and hexadecimal
     secrets of 32 characters or more.
 

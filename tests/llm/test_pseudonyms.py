@@ -36,3 +36,10 @@ def test_formats_and_links(spark):
     rows = [(1, None, 5), (2, "", 5), (3, " ".join(PRIVATE), 5), (3, "é" * 9, None)]
     got = pseudonymise_documents(spark.createDataFrame(rows, "doc_id long, text string, id int"), "k").collect()
     assert [(r.text is None, r.n_pseudonyms) for r in got] == [(True, 0), (False, 0), (False, len(PRIVATE)), (False, 0)]
+
+
+def test_any_area_code():
+    # Made-up numbers, of which no exchange would give out the first two.
+    for value in ("+1 (017) 555-7713", "123-055-0199", "(999) 999-9999"):
+        text, count = pseudonymise(f"call {value}.", b"k")
+        assert count == 1 and value not in text and re.sub(r"\d", "#", text) == re.sub(r"\d", "#", f"call {value}.")
