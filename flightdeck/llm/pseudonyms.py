@@ -26,6 +26,7 @@ FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyz"
 
+CARD = r"(?P<card>\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))"
 PATTERN = re.compile(
     r"""
       (?P<email>\b[A-Za-z0-9][\w.+-]{0,63}(?=@[\w-]+(?:\.[\w-]+)+))
@@ -35,10 +36,15 @@ PATTERN = re.compile(
     | (?P<date>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-]|\.\d))
     | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
     | (?P<phone>(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))
-    | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))
-    """,
+    | (?<![\w.-])"""
+    + CARD,
     re.VERBOSE,
 )
+CARD_INSIDE = re.compile(CARD)
+# Numbers in the groups that cards are printed in.
+PRINTED_CARD = re.compile(
+    r"(?<!\d)(?=(\d{13,19}(?!\d)|\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)|\d{4}([ -])\d{6}\3\d{4,5}(?!\d)))"
+)
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -76,7 +82,7 @@ def luhn_digit(digits: str) -> str:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
+    if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
         return None
     n = len(digits) - 2
     body = digits[0] + f"{permute(int(digits[1:-1]), 10**n, key, 'card' + digits[0]):0{n}d}"
@@ -161,17 +167,37 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
-def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many it has."""
-    count = 0
+def _card_end(text: str, start: int, end: int, key: bytes) -> int | None:
+    """Where the card that starts a run of digit groups ends. The longest valid
+    number counts, unless a card in its usual groups starts later inside it."""
+    for stop in reversed([start + g.end() for g in re.finditer(r"\d+", text[start:end])]):
+        if _card(text[start:stop], key):
+            usual = PRINTED_CARD.match(text, start)
+            later = () if usual and usual[1] == text[start:stop] else PRINTED_CARD.finditer(text, start + 1, end + 24)
+            if not any(c.start() < stop and _card(c[1], key) for c in later):
+                return stop
+    return None
 
-    def replace(found: re.Match) -> str:
-        nonlocal count
-        new = REPLACE[found.lastgroup](found[0], key)
-        count += new is not None
-        return found[0] if new is None else new
 
-    return PATTERN.sub(replace, text), count
+def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and how many it has. Where no card starts a run
+    of digit groups, the search goes on at its second group."""
+    parts, copied, at, count, inside = [], 0, 0, 0, False
+    while found := (inside and (PATTERN.match(text, at) or CARD_INSIDE.match(text, at))) or PATTERN.search(text, at):
+        (start, end), inside = found.span(), False
+        at = end
+        if found.lastgroup == "card":
+            at = _card_end(text, start, end, key)
+            if at is None:
+                second = re.compile(r"\d+[ -]").match(text, start, end)
+                at, inside = (second.end(), True) if second else (end, False)
+                continue
+        new = REPLACE[found.lastgroup](text[start:at], key)
+        if new is not None:
+            parts += [text[copied:start], new]
+            copied = at
+            count += 1
+    return "".join(parts) + text[copied:], count
 
 
 def pseudonymise_documents(

@@ -43,3 +43,13 @@ def test_any_area_code():
     for value in ("+1 (017) 555-7713", "123-055-0199", "(999) 999-9999"):
         text, count = pseudonymise(f"call {value}.", b"k")
         assert count == 1 and value not in text and re.sub(r"\d", "#", text) == re.sub(r"\d", "#", f"call {value}.")
+
+
+def test_numbers_beside_a_card():
+    # Made-up dates and codes around a card number for tests.
+    for card in ("4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"):
+        new = pseudonymise(card, b"k")[0]
+        for text in ("{} 12/27", "{} 123", "77 {}", "77-{}", "12 345 {} 123", "{0} {0}"):
+            assert pseudonymise(text.format(card), b"k")[0] == text.format(new)
+    text, count = pseudonymise("1234567 389-555-5010", b"k")
+    assert count == 1 and text.startswith("1234567 ") and "389-555-5010" not in text
