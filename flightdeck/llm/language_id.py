@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.llm.text_arrays import slices
+from flightdeck.operators.topk import top_k_per_group
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -89,11 +90,10 @@ def _windows(data: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.01, seed: int = 7) -> LanguageModel:
-    """Train the network on the windows of some labelled texts."""
+    """Train the network on some labelled texts, each of them one window: bytes beyond it are left out."""
     languages = sorted(set(labels))
-    rows = [_windows(np.frombuffer(t.encode(), np.uint8))[:4] for t in texts]
-    windows = np.concatenate(rows)
-    truth = np.repeat([languages.index(x) for x in labels], [len(r) for r in rows])
+    windows = np.concatenate([_windows(np.frombuffer(t.encode(), np.uint8))[:1] for t in texts])
+    truth = np.array([languages.index(x) for x in labels])
     rng = np.random.default_rng(seed)
     width = FILTERS * len(WIDTHS)
     state = [
@@ -129,20 +129,28 @@ def fit(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.01
 
 
 def train_language_model(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang", sample: int = 3000
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "lang",
+    sample: int = 750,
+    windows: int = 4,
 ) -> LanguageModel | None:
-    """Fit the network on at most ``sample`` labelled documents, chosen by a
-    hash of their ids. Rows without text or label are left out. Returns None
-    if there are no others."""
+    """Fit the network on at most ``sample`` documents of each label, chosen by
+    a hash of their ids, and on at most ``windows`` windows of each, evenly
+    spread from the start to the end of its text. Rows without text or label
+    are left out. Returns None if there are no others."""
+    spare = F.greatest(F.length("text") - WINDOW, F.lit(0))
+    starts = [F.floor(spare * i / max(windows - 1, 1)).cast("int") + 1 for i in range(windows)]
     rows = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
         .where("text is not null and label is not null")
-        .orderBy(F.xxhash64("id"), "id")
-        .select(F.substring("text", 1, 4 * WINDOW).alias("text"), "label")
-        .limit(sample)
-        .collect()
+        .select("id", "label", F.array_distinct(F.array(*[F.substring("text", s, F.lit(WINDOW)) for s in starts])).alias("texts"))
     )
-    return fit([r.text for r in rows], [r.label for r in rows]) if rows else None
+    order = [F.xxhash64("id"), F.col("id"), F.col("texts")]
+    chosen = top_k_per_group(rows, ["label"], order, sample).orderBy("rank", "label").collect()
+    pairs = [(t, r.label) for r in chosen for t in r.texts]
+    return fit([t for t, _ in pairs], [x for _, x in pairs]) if pairs else None
 
 
 def predict_languages(
