@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.decontamination import find_benchmark_items
+from flightdeck.llm.hash_ring import shard_by_ring
+from flightdeck.llm.importance_sampling import draw_like_target
 from flightdeck.llm.language_id import predict_languages, train_language_model
 from flightdeck.llm.line_dedup import drop_repeated_lines
 from flightdeck.llm.near_duplicates import near_duplicates
@@ -17,11 +19,13 @@ from flightdeck.llm.pseudonyms import pseudonymise_documents
 from flightdeck.llm.seed_extend import remove_repeated_passages
 from flightdeck.llm.source_mix import mix_sources
 from flightdeck.llm.suffix_buckets import remove_repeated_substrings
+from flightdeck.llm.token_alignment import align_tokens, link_agreement
 from flightdeck.llm.token_store import read_token_store, write_token_store
 from flightdeck.llm.vector_search import top_by_inner_product
 from flightdeck.sources.tables import new_work_dir, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +103,43 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that many documents share."""
     kept = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in forty shards that differ by one document at
+    most. Equal texts go into one shard as far as it has room."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    placed = shard_by_ring(docs, 40, key="text_hash", then_by=("doc_id",))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how often
+    the corpus links the same ids. The tokenizers' folder defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        read_table(spark, data_dir, "documents"), os.path.join(folder, TOKENIZER), os.path.join(folder, PIECE_TOKENIZER)
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_agreement(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn for their likeness to the benchmark's texts."""
+    drawn = draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
