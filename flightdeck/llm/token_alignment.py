@@ -16,7 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,11 @@ from flightdeck.llm.token_store import BYTE_CHARACTERS
 from flightdeck.sources.tables import new_work_dir
 
 # Windows that a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+# Windows are remembered by the ids of A and then those of B, which have this bit set.
+MARK_OF_B = 1 << 31
+# Groups with up to this many links have them listed one by one.
+SMALL_GROUP = 64
 # Documents that a task sends on at a time.
 TOGETHER = 256
 # Ids of A stand above this many bits of a linked pair, ids of B below.
@@ -73,38 +77,50 @@ class Aligner:
             bytes([int(piece[3:-1], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))
         ]
-        self._lengths = [np.array([len(t) for t in tokens]) for tokens in (self._bytes_a, self._bytes_b)]
+        self._lengths = [[len(t) for t in tokens] for tokens in (self._bytes_a, self._bytes_b)]
+        self._length_arrays = [np.array(lengths) for lengths in self._lengths]
         self._spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self._bytes_a, self._bytes_b)]
-        self._windows: dict[tuple[int, ...], tuple[str, int, dict[int, int]]] = {}
+        self._windows: dict[bytes, tuple[str, int, tuple[int, ...], Counter | None]] = {}
 
     def tokenise(self, text: str) -> tuple[list[int], list[int]]:
         """The ids of both tokenizers for a space and the text; none if the
-        text is empty or one of them does not spell it exactly."""
+        text is empty or the ids do not spell it exactly."""
         if not text:
             return [], []
         spelled = b" " + text.encode()
         a, b = self._a.encode_ordinary(" " + text), self._b.encode(text, num_threads=1)
-        if b"".join(map(self._bytes_a.__getitem__, a)) != spelled or b"".join(map(self._bytes_b.__getitem__, b)) != spelled:
-            return [], []
-        return a, b
-
-    def _align(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, dict[int, int]]:
-        """One window's groups as text, their number, and how often each pair is linked."""
-        ends_a = list(accumulate(len(self._bytes_a[i]) for i in a))
-        ends_b = list(accumulate(len(self._bytes_b[i]) for i in b))
-        shared = sorted(set(ends_a) & set(ends_b))
-        groups, links = [], Counter()
-        from_a = from_b = 0
-        for end in shared:
-            to_a, to_b = ends_a.index(end, from_a) + 1, ends_b.index(end, from_b) + 1
+        # A byte-level BPE keeps every byte; the other can change characters.
+        return (a, b) if b"".join(map(self._bytes_b.__getitem__, b)) == spelled else ([], [])
+
+    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, tuple[int, ...], Counter | None]:
+        """One window's groups as text, their number, the pairs linked in small
+        groups, repeats included, and those of large groups with their number."""
+        length_a, length_b = self._lengths
+        groups, pairs, large = [], [], None
+        from_a = from_b = to_b = ahead = 0
+        for to_a, i in enumerate(a, 1):
+            ahead += length_a[i]
+            while ahead > 0:
+                ahead -= length_b[b[to_b]]
+                to_b += 1
+            if ahead:
+                continue
+            if to_a - from_a == 1 == to_b - from_b:
+                groups.append(f"{i}|{b[from_b]}")
+                pairs.append(i << ID_BITS | b[from_b])
+                from_a, from_b = to_a, to_b
+                continue
             group_a, group_b = a[from_a:to_a], b[from_b:to_b]
             groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            times_b = Counter(group_b)
-            for i, times in Counter(group_a).items():
-                for j, more in times_b.items():
-                    links[i << ID_BITS | j] += times * more
+            if len(group_a) * len(group_b) <= SMALL_GROUP:
+                pairs += [x << ID_BITS | y for x in group_a for y in group_b]
+            else:
+                large, times_b = large or Counter(), Counter(group_b)
+                for x, times in Counter(group_a).items():
+                    for y, more in times_b.items():
+                        large[x << ID_BITS | y] += times * more
             from_a, from_b = to_a, to_b
-        return ";".join(groups), len(groups), dict(links)
+        return ";".join(groups), len(groups), tuple(pairs), large
 
     def align(self, text: str | None) -> tuple[int, int, int, str, Counter]:
         """A text's number of tokens of A and of B, its number of groups, the
@@ -112,31 +128,33 @@ class Aligner:
         a, b = self.tokenise(text or "")
         if not a:
             return 0, 0, 0, "", Counter()
-        ends, starts = [], []
-        for ids, lengths, spaced in zip((a, b), self._lengths, self._spaced, strict=True):
-            ids = np.array(ids)
+        ends, starts, spelled = [], [], []
+        for ids, lengths, spaced, mark in zip((a, b), self._length_arrays, self._spaced, (0, MARK_OF_B), strict=True):
+            ids = np.array(ids, np.uint32)
             ends.append(np.cumsum(lengths[ids]))
             starts.append(ends[-1][:-1][spaced[ids[1:]]])
+            spelled.append((ids | mark).tobytes())
         anchors = np.intersect1d(*starts, assume_unique=True)
-        cuts = [[0, *(np.searchsorted(e, anchors) + 1).tolist(), len(e)] for e in ends]
+        cuts_a, cuts_b = [[0, *(np.searchsorted(e, anchors) + 1).tolist(), len(e)] for e in ends]
+        ids_a, ids_b = spelled
         windows = [
-            (*a[i:k], -1, *b[j:m]) for i, k, j, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])
+            ids_a[4 * i : 4 * k] + ids_b[4 * j : 4 * m] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
         ]
-        known, own = self._windows, {}
-        groups, links = 0, Counter()
-        for window, times in Counter(windows).items():
-            found = known.get(window)
-            if found is None:
-                middle = window.index(-1)
-                found = self._align(window[:middle], window[middle + 1 :])
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[window] = found
-            own[window] = found[0]
-            groups += times * found[1]
-            for pair, more in found[2].items():
-                links[pair] += times * more
-        return len(a), len(b), groups, ";".join(map(own.__getitem__, windows)), links
+        known = self._windows
+        found = list(map(known.get, windows))
+        if None in found:
+            for n, window in enumerate(windows):
+                if found[n] is None:
+                    if window not in known:
+                        known[window] = self._align(a[cuts_a[n] : cuts_a[n + 1]], b[cuts_b[n] : cuts_b[n + 1]])
+                    found[n] = known[window]
+        if len(known) > REMEMBERED:
+            known.clear()
+        groups, counts, pairs, large = zip(*found)
+        links = Counter(chain.from_iterable(pairs))
+        for more in filter(None, large):
+            links.update(more)
+        return len(a), len(b), sum(counts), ";".join(groups), links
 
 
 @lru_cache(maxsize=1)
@@ -168,8 +186,8 @@ def align_tokens(
                 ends = np.cumsum([0, *map(len, links)])
                 pairs = pa.StructArray.from_arrays(
                     [
-                        pa.array([p for found in links for p in found], pa.int64()),
-                        pa.array([t for found in links for t in found.values()], pa.int64()),
+                        pa.array(list(chain.from_iterable(links)), pa.int64()),
+                        pa.array(list(chain.from_iterable(found.values() for found in links)), pa.int64()),
                     ],
                     fields=list(link.value_type),
                 )

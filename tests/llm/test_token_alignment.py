@@ -17,11 +17,16 @@ BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def plain_alignment(text):
-    """The groups of a text, each with its ids of both tokenizers."""
+@pytest.fixture(scope="module")
+def tokenizers():
     a_tokens, b_tokens = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
     a_tokens.encode_special_tokens = True
-    spelling = {i: token for token, i in byte_vocabulary(BYTE_LEVEL).items()}
+    return a_tokens, b_tokens, {i: token for token, i in byte_vocabulary(BYTE_LEVEL).items()}
+
+
+def plain_alignment(text, tokenizers):
+    """The groups of a text, each with its ids of both tokenizers."""
+    a_tokens, b_tokens, spelling = tokenizers
     if not text:
         return []
     a = a_tokens.encode(" " + text, add_special_tokens=False).ids
@@ -50,14 +55,14 @@ def made_up_texts():
     return [None, "", " ", "a▁b", *texts, texts[0], "the harbour " * 3000]
 
 
-def test_matches_plain_version(spark, monkeypatch):
+def test_matches_plain_version(spark, tokenizers, monkeypatch):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i if i % 7 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, links string")
     monkeypatch.setattr(token_alignment, "COMMON_PAIRS", 20)
     aligned = align_tokens(docs, BYTE_LEVEL, PIECES)
     expected, documents = [], Counter()
     for i, text in enumerate(texts):
-        groups = plain_alignment(text)
+        groups = plain_alignment(text, tokenizers)
         links = Counter((x, y) for a, b in groups for x in a for y in b)
         documents.update(links.keys())
         written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
