@@ -22,14 +22,14 @@ def number_from_text(col: str | Column) -> Column:
     text gives NULL, also what a cast would take for a number: ``NaN``,
     ``Infinity`` or a type suffix as in ``5d``."""
     trimmed = F.regexp_replace(_col(col), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), trimmed.try_cast("double"))
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"), trimmed.try_cast("double"))
 
 
 def scheduled_hour(col: str | Column = "scheduled_departure_time") -> Column:
     """The first two digits of an ``HHMM`` clock, with hour 24 as 0; NULL
     unless the clock is exactly four digits."""
     hour = _col(col).substr(1, 2).cast("int")
-    return F.when(_col(col).rlike(r"^[0-9]{4}$"), F.when(hour == 24, 0).otherwise(hour))
+    return F.when(_col(col).rlike(r"^[0-9]{4}\z"), F.when(hour == 24, 0).otherwise(hour))
 
 
 def arrival_delay_minutes(col: str | Column = "arrival_delay") -> Column:
@@ -82,7 +82,7 @@ def clock_minutes(col: str | Column) -> Column:
     """Minutes after midnight of an ``HHMM`` text: ``HH * 60 + MM``; ``2400``
     gives 1440. Anything other than exactly four digits gives NULL."""
     c = _col(col)
-    four = c.rlike(r"^[0-9]{4}$")
+    four = c.rlike(r"^[0-9]{4}\z")
     return F.when(
         four, c.substr(1, 2).cast("int") * 60 + c.substr(3, 2).cast("int")
     )
@@ -98,7 +98,7 @@ def number_clock_minutes(col: str | Column) -> Column:
 def valid_clock_text(col: str | Column) -> Column:
     """True for an ``HHMM`` text with HH 00-23 and MM 00-59, or ``2400``."""
     c = _col(col)
-    return c.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]$") | (c == "2400")
+    return c.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z") | (c == "2400")
 
 
 def valid_clock_number(col: str | Column) -> Column:

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.plans import (
     aircraft,
     approximate,
+    codes,
     models,
     network,
+    operations,
     punctuality,
     quality,
     reports,
     traffic,
 )
+from flightdeck.sources.catalog import database_profile, provision_database
 from flightdeck.sources.tables import new_work_dir, read_table
+from flightdeck.sources.warehouse import Warehouse
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -228,6 +232,42 @@ def tail_turnaround_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.tail_turnaround_minutes(read_table(spark, data_dir, "flights"))
 
 
+def delay_chain_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.delay_chain_origins(read_table(spark, data_dir, "flights"))
+
+
+def tail_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.tail_idle_spells(read_table(spark, data_dir, "flights"))
+
+
+def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.rebooking_after_cancellation(read_table(spark, data_dir, "flights"))
+
+
+def taxi_out_queue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.taxi_out_queue_peaks(read_table(spark, data_dir, "flights"))
+
+
+def repair_flight_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the flights with repaired codes to a fresh warehouse and reads them back."""
+    tables = [read_table(spark, data_dir, t) for t in ("flights", "airlines", "airports")]
+    warehouse = Warehouse(spark, new_work_dir(spark, "repaired-codes"))
+    return warehouse.overwrite("flights", codes.repair_flight_codes(*tables))
+
+
+def recover_numeric_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return codes.recover_numeric_airport_codes(
+        read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports")
+    )
+
+
+def provision_reporting_database(spark: SparkSession, data_dir: str, database: str = "flight_reporting") -> DataFrame:
+    """Creates the reporting database over a fresh folder and profiles it."""
+    tables = {t: read_table(spark, data_dir, t) for t in ("flights", "airlines", "airports")}
+    provision_database(spark, database, new_work_dir(spark, "database"), tables)
+    return database_profile(spark, database)
+
+
 def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.connection_opportunities(read_table(spark, data_dir, "flights"))
 

@@ -1,7 +1,7 @@
 """Aircraft rotations and connections.
 
-A tail's legs on one date are ordered by scheduled departure, flight number
-and origin. Ordered work runs in windows partitioned by (tail, date) or
+A tail's legs on one date are ordered by scheduled departure, flight number,
+origin and destination. Ordered work runs in windows partitioned by (tail, date) or
 (airport, airline, date): one aircraft-day or one airline's day at one
 airport. These partitions are bounded by what can fly in a day, not by the
 size of the table; Spark spills a window partition to disk if it must.
@@ -9,7 +9,7 @@ size of the table; Spark spills a window partition to disk if it must.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import (
@@ -20,19 +20,25 @@ from flightdeck.functions.columns import (
 )
 from flightdeck.schemas import FLIGHT_COLUMNS
 
-LEG_ORDER = ["scheduled_departure_time", "flight_number", "origin_airport"]
-
-# Legs equal on LEG_ORDER (a flight key delivered in two versions) are put in
-# a fixed order by these columns, so results do not depend on the shuffle.
-LEG_TIE_BREAK = [
-    "destination_airport",
-    "departure_delay",
-    "arrival_delay",
-    "departure_time",
-    "arrival_time",
-    "scheduled_arrival",
-    "airline",
-]
+def leg_order() -> list[Column]:
+    """The order of an aircraft's legs on one date: text in binary order,
+    numbers by value, NULLs first.
+
+    The last columns only matter for legs that are equal in what comes before
+    (a flight delivered in two versions), so that results do not depend on the
+    shuffle."""
+    return [
+        F.col("scheduled_departure_time"),
+        F.col("flight_number"),
+        F.col("origin_airport"),
+        F.col("destination_airport"),
+        F.col("departure_delay"),
+        arrival_delay_minutes(),
+        F.col("airline"),
+        F.col("departure_time"),
+        F.col("arrival_time"),
+        F.col("scheduled_arrival"),
+    ]
 
 
 def _flown_legs(flights: DataFrame) -> DataFrame:
@@ -51,9 +57,7 @@ def _flown_legs(flights: DataFrame) -> DataFrame:
 
 
 def _with_previous_leg(legs: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
-    w = Window.partitionBy("tail_number", "flight_date").orderBy(
-        *LEG_ORDER, *[F.asc_nulls_last(c) for c in LEG_TIE_BREAK]
-    )
+    w = Window.partitionBy("tail_number", "flight_date").orderBy(*leg_order())
     out = legs.withColumn("_leg", F.row_number().over(w))
     for alias, column in columns.items():
         out = out.withColumn(alias, F.lag(column).over(w))
@@ -125,6 +129,61 @@ def late_aircraft_propagation(flights: DataFrame, late_minutes: int = 15) -> Dat
     )
 
 
+def delay_chain_origins(flights: DataFrame) -> DataFrame:
+    """Per airport, the chains of delay that begin there and how far they spread.
+
+    A chain is an unbroken run of legs that left late, as long as possible,
+    within one aircraft and date. ``spreading_chains`` have two legs or more.
+    The knock-on legs are all but the first of their chain, and their minutes are
+    the sum of their departure delays.
+
+    A leg that is late while the one before it isn't begins a chain, and counting
+    these beginnings along the day numbers the chains. It all happens within an
+    aircraft's day, so legs are shuffled once."""
+    late = F.coalesce(F.col("departure_delay") > 0, F.lit(False))
+    order = Window.partitionBy("tail_number", "flight_date").orderBy("_leg")
+    legs = _with_previous_leg(_flown_legs(flights), {"_late_before": late})
+    begins = late & ~F.coalesce("_late_before", F.lit(False))
+    chains = (
+        legs.withColumn("_chain", F.count_if(begins).over(order))
+        .where(late)
+        .groupBy("tail_number", "flight_date", "_chain")
+        .agg(
+            F.count(F.lit(1)).alias("_legs"),
+            F.min(F.struct("_leg", "origin_airport", "departure_delay")).alias("_first"),
+            F.sum("departure_delay").alias("_minutes"),
+        )
+    )
+    return chains.groupBy(F.col("_first.origin_airport").alias("origin_airport")).agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.count_if(F.col("_legs") > 1).alias("spreading_chains"),
+        F.sum(F.col("_legs") - 1).alias("knock_on_legs"),
+        F.sum(F.col("_minutes") - F.col("_first.departure_delay")).alias("knock_on_minutes"),
+        F.max("_legs").alias("longest_chain"),
+    )
+
+
+def tail_idle_spells(flights: DataFrame) -> DataFrame:
+    """Per aircraft, the days between two consecutive flying days, and the
+    longest such spell of the year it begins in.
+
+    An aircraft's window has one row for each date, however many flights it has."""
+    days = (
+        flights.where((F.col("cancelled") == 0) & F.col("tail_number").isNotNull())
+        .select("tail_number", flight_date().alias("flight_date"))
+        .where(F.col("flight_date").isNotNull())
+        .distinct()
+    )
+    after = F.lag("flight_date").over(Window.partitionBy("tail_number").orderBy("flight_date"))
+    spells = (
+        days.select("tail_number", F.date_add(after, 1).alias("idle_from"), F.date_sub("flight_date", 1).alias("idle_until"))
+        .where(F.col("idle_from") <= F.col("idle_until"))
+        .withColumn("idle_days", F.date_diff("idle_until", "idle_from") + 1)
+        .withColumn("year", F.year("idle_from"))
+    )
+    return spells.withColumn("longest_in_year", F.max("idle_days").over(Window.partitionBy("tail_number", "year")))
+
+
 def connection_opportunities(
     flights: DataFrame, min_minutes: int = 45, max_minutes: int = 180
 ) -> DataFrame:
