@@ -105,13 +105,15 @@ def sampled_on_time_estimate(
     sampled more densely, so estimates of airlines with at least 2,000 rows
     stay within 2 points of the exact value."""
     rows = flights.where(F.col("year") == F.lit(year)).select("airline", is_delayed().alias("_late"))
+    # Five standard deviations more, so that chance doesn't take a sample below its least size.
+    at_least = min_fraction + 5 * F.sqrt(min_fraction / F.col("_n"))
     rates = bounded_broadcast(
         rows.groupBy(F.col("airline").alias("_a"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(
             "_a",
             F.least(
-                F.lit(1.0), F.greatest(F.lit(min_fraction), F.lit(float(target_sample)) / F.col("_n"))
+                F.lit(1.0), F.greatest(at_least, F.lit(float(target_sample)) / F.col("_n"))
             ).alias("_rate"),
         )
     )

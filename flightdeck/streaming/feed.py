@@ -5,7 +5,7 @@ streaming query (file source, ``foreachBatch`` sink) keeps these tables under
 a state root, every one of them a Parquet dataset:
 
 * ``events``: each message once, as its first copy (earliest ``received_ts``);
-* ``copies``: every delivered copy, for the latest receipt per flight;
+* ``copies``: the receipt of every delivered copy, in its message's month;
 * ``status``: one row per flight key, its current status;
 * ``board``: departure and arrival punctuality per flight date and airline;
 * ``cancellations``: the cancelled flights and their reason codes;
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import flight_date
-from flightdeck.sources.tables import NO_AGE_LIMIT
+from flightdeck.sources.tables import NO_AGE_LIMIT, checkpoint_root
 from flightdeck.schemas import FEED_FLIGHT_KEY, FLIGHT_EVENTS_SCHEMA
 
 EVENT_COLUMNS = [f.name for f in FLIGHT_EVENTS_SCHEMA.fields]
@@ -71,17 +71,18 @@ def first_copies(messages: DataFrame) -> DataFrame:
 def flight_status(events: DataFrame, copies: DataFrame) -> DataFrame:
     """Per flight key: status (upper-cased type of the message with the
     latest event_ts, ties to the larger event_id), its event_ts, the latest
-    non-NULL delay, the number of messages and the latest receipt of any
-    copy."""
-    per_key = events.groupBy(*FEED_FLIGHT_KEY).agg(
+    non-NULL delay, the number of messages and the latest receipt of any copy.
+    Copies belong to their message's flight, whatever flight they name."""
+    received = copies.groupBy("event_id").agg(F.max("received_ts").alias("_last_copy"))
+    per_key = events.join(received, "event_id", "left").groupBy(*FEED_FLIGHT_KEY).agg(
         F.max_by(F.struct(event_kind().alias("status"), F.col("event_ts").alias("status_ts")),
                  F.struct("event_ts", "event_id")).alias("_s"),
         F.max_by(F.col("delay_minutes"), F.when(F.col("delay_minutes").isNotNull(), F.struct("event_ts", "event_id")))
         .alias("last_delay_minutes"),
         F.count(F.lit(1)).alias("messages"),
+        F.max("_last_copy").alias("last_received_ts"),
     )
-    received = copies.groupBy(*FEED_FLIGHT_KEY).agg(F.max("received_ts").alias("last_received_ts"))
-    return per_key.join(received, FEED_FLIGHT_KEY, "left").select(
+    return per_key.select(
         *FEED_FLIGHT_KEY,
         "_s.status",
         "_s.status_ts",
@@ -209,6 +210,7 @@ class FeedState:
     RESULTS = ("status", "board", "cancellations", "departures", "lateness")
 
     def __init__(self, spark: SparkSession, root: str, results=RESULTS):
+        checkpoint_root(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.results = set(results)
@@ -247,20 +249,30 @@ class FeedState:
         own new events under a ``batch`` partition, and readers add them up.
         Every write replaces only partitions of this batch or of the months
         it touches, so a replayed batch leaves the same state."""
-        batch = batch.select(*EVENT_COLUMNS).withColumn("flight_month", month_of("flight_date"))
-        # The months present in one batch: a handful of values, bounded by
-        # the calendar span of the feed, not by its volume.
-        months = [r[0] for r in batch.select("flight_month").distinct().collect()]
-        known = [m for m in months if m is not None]
-        in_months = F.col("flight_month").isin(known)
-        if len(known) < len(months):
-            in_months = in_months | F.col("flight_month").isNull()
+        first = first_copies(batch.select(*EVENT_COLUMNS)).withColumn("flight_month", month_of("flight_date"))
         stored = self.read("events")
-        fresh = first_copies(batch.drop("flight_month")).withColumn("flight_month", month_of("flight_date"))
-        if stored is not None:
-            fresh = fresh.join(stored.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
+        if stored is None:
+            matched = first.withColumn("_known", F.lit(False)).checkpoint()
+        else:
+            known = stored.where(F.col("batch") < batch_id).select("event_id", F.struct("flight_month").alias("_stored"))
+            month = F.when(F.col("_stored").isNotNull(), F.col("_stored.flight_month")).otherwise(F.col("flight_month"))
+            matched = (
+                first.join(known, "event_id", "left")
+                .withColumn("flight_month", month)
+                .withColumn("_known", F.col("_stored").isNotNull())
+                .drop("_stored")
+                .checkpoint()
+            )
+        # The months of the messages in one batch: a handful of values, bounded
+        # by the calendar span of the feed, not by its volume.
+        months = [r[0] for r in matched.select("flight_month").distinct().collect()]
+        in_months = F.col("flight_month").isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col("flight_month").isNull()
+        fresh = matched.where(~F.col("_known")).drop("_known")
+        copies = batch.select("event_id", "received_ts").join(matched.select("event_id", "flight_month"), "event_id")
         self._write(fresh.withColumn("batch", F.lit(batch_id)), "events", ["flight_month", "batch"])
-        self._write(batch.withColumn("batch", F.lit(batch_id)), "copies", ["flight_month", "batch"])
+        self._write(copies.withColumn("batch", F.lit(batch_id)), "copies", ["flight_month", "batch"])
 
         touched = self._stored("events", in_months)
         if "status" in self.results:

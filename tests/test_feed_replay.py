@@ -80,6 +80,9 @@ def test_status_board_and_cancellations(replayed):
     state, messages, clean = replayed
     status = feed.flight_status(clean, messages)
     assert_same_rows(spark_rows(feed.status_table(state).select(*status.columns)), spark_rows(status))
+    # The copy delivered with another flight date counts for its message's flight.
+    first = feed.status_table(state).where("flight_number = '10'").collect()
+    assert [(r.flight_date, r.last_received_ts) for r in first] == [(D1, T(2015, 4, 1, 9, 0))]
     board = feed.on_time_board(clean)
     assert_same_rows(spark_rows(feed.board_table(state).select(*board.columns)), spark_rows(board))
     cancelled = feed.cancelled_flights(clean)
