@@ -232,6 +232,22 @@ def tail_turnaround_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.tail_turnaround_minutes(read_table(spark, data_dir, "flights"))
 
 
+def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.chronically_late_flights(read_table(spark, data_dir, "flights"))
+
+
+def airline_punctuality_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.airline_punctuality_vs_expected(read_table(spark, data_dir, "flights"))
+
+
+def delay_notice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.delay_notice_accuracy(read_table(spark, data_dir, "flight_events"))
+
+
+def fleet_overnight_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aircraft.fleet_overnight_positions(read_table(spark, data_dir, "flights"))
+
+
 def delay_chain_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.delay_chain_origins(read_table(spark, data_dir, "flights"))
 

@@ -184,6 +184,33 @@ def tail_idle_spells(flights: DataFrame) -> DataFrame:
     return spells.withColumn("longest_in_year", F.max("idle_days").over(Window.partitionBy("tail_number", "year")))
 
 
+def fleet_overnight_positions(flights: DataFrame) -> DataFrame:
+    """Per airport and night, the aircraft that stay there, and those of them
+    that did not fly on the day before it.
+
+    An aircraft stays where its last leg went until it flies again, and is
+    counted from its first to its last flying day; nowhere while that place is
+    unknown. Each stay is spread over its nights once the legs of a day are
+    down to one row."""
+    last_leg = F.max(F.struct("scheduled_departure_time", "flight_number", "origin_airport", "destination_airport"))
+    days = (
+        flights.where((F.col("cancelled") == 0) & F.col("tail_number").isNotNull())
+        .withColumn("_date", flight_date())
+        .where(F.col("_date").isNotNull())
+        .groupBy("tail_number", "_date")
+        .agg(last_leg["destination_airport"].alias("airport_code"))
+    )
+    flies_again = F.lead("_date").over(Window.partitionBy("tail_number").orderBy("_date"))
+    nights = F.sequence("_date", F.coalesce(F.date_sub(flies_again, 1), F.col("_date")))
+    return (
+        days.withColumn("_nights", nights)
+        .where(F.col("airport_code").isNotNull())
+        .select("airport_code", "_date", F.explode("_nights").alias("night_date"))
+        .groupBy("airport_code", "night_date")
+        .agg(F.count(F.lit(1)).alias("aircraft"), F.count_if(F.col("night_date") > F.col("_date")).alias("idle"))
+    )
+
+
 def connection_opportunities(
     flights: DataFrame, min_minutes: int = 45, max_minutes: int = 180
 ) -> DataFrame:

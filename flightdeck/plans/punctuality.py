@@ -25,7 +25,8 @@ from flightdeck.functions.columns import (
 )
 from flightdeck.operators.lookup import join_names
 from flightdeck.operators.topk import top_k_per_group
-from flightdeck.schemas import DELAY_CAUSES
+from flightdeck.schemas import DELAY_CAUSES, FEED_FLIGHT_KEY
+from flightdeck.streaming.feed import event_kind, first_copies
 
 
 def _on_time(df: DataFrame, flights_col: str, delayed_col: str, alias: str) -> DataFrame:
@@ -375,3 +376,103 @@ def delay_percentiles_by_airline(flights: DataFrame) -> DataFrame:
     return exact_percentiles(rows, "airline", "arr", {"p50": 0.5, "p90": 0.9, "p99": 0.99}).select(
         "airline", "flights", "p50", "p90", "p99"
     )
+
+
+def chronically_late_flights(flights: DataFrame, min_dates: int = 4) -> DataFrame:
+    """Regular flights that were delayed on most of their days, month after
+    month: one row per scheduled flight (airline, flight number and origin) and
+    unbroken run of bad months.
+
+    A month is bad with at least ``min_dates`` dates flown and more than half of
+    them delayed. Flights are summed up by date and month first, so a window has
+    one row for each month of a scheduled flight."""
+    scheduled = ["airline", "flight_number", "origin_airport"]
+    dates = (
+        flights.where(F.col("cancelled") == 0)
+        .select(*scheduled, flight_date().alias("_date"), is_delayed().alias("_late"))
+        .where(F.col("_date").isNotNull())
+        .groupBy(*scheduled, "_date")
+        .agg(F.max("_late").alias("_late"))
+    )
+    bad = (
+        dates.groupBy(*scheduled, F.trunc("_date", "month").alias("_month"))
+        .agg(F.count(F.lit(1)).alias("_flown"), F.count_if("_late").alias("_delayed"))
+        .where((F.col("_flown") >= min_dates) & (2 * F.col("_delayed") > F.col("_flown")))
+    )
+    # Months of one run keep the same distance to their number in the order.
+    place = F.row_number().over(Window.partitionBy(*scheduled).orderBy("_month"))
+    number = F.year("_month") * 12 + F.month("_month")
+    return (
+        bad.withColumn("_run", number - place)
+        .groupBy(*scheduled, "_run")
+        .agg(
+            F.min("_month").alias("first_month"),
+            F.max("_month").alias("last_month"),
+            F.count(F.lit(1)).cast("int").alias("months"),
+            F.sum("_flown").alias("dates_flown"),
+            F.sum("_delayed").alias("dates_delayed"),
+        )
+        .drop("_run")
+    )
+
+
+def airline_punctuality_vs_expected(flights: DataFrame) -> DataFrame:
+    """Per airline and year, its flights on time against the number to expect at
+    its airports in its months, where 100 is as expected.
+
+    What to expect of a flight is the share on time of all flights from the same
+    airport in the same month. The window that finds it has one row for each
+    airline there, as flights are counted before."""
+    place = ["origin_airport", "year", "month"]
+    counts = flights.groupBy("airline", *place).agg(
+        F.count(F.lit(1)).alias("_flights"), F.count_if(~is_delayed()).alias("_on_time")
+    )
+    everyone = Window.partitionBy(*place)
+    share = F.sum("_on_time").over(everyone) / F.sum("_flights").over(everyone)
+    return (
+        counts.withColumn("_expected", F.col("_flights") * share)
+        .groupBy("airline", "year")
+        .agg(
+            F.sum("_flights").alias("flights"),
+            F.sum("_on_time").alias("on_time"),
+            F.sum("_expected").alias("expected_on_time"),
+        )
+        .withColumn("on_time_index", ratio(100 * F.col("on_time"), "expected_on_time"))
+    )
+
+
+def delay_notice_accuracy(events: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per airline, how many late departures were announced before their
+    scheduled time, how early, and how far the announced delay was off.
+
+    ``events`` has the status messages. A flight's messages meet once, in a
+    window and an aggregation with the same key."""
+    messages = first_copies(events).withColumn("_kind", event_kind())
+    message = F.struct("event_ts", "event_id", "delay_minutes")
+    departed = F.max(F.when(F.col("_kind") == "DEPARTED", message)).over(Window.partitionBy(*FEED_FLIGHT_KEY))
+    minute = 60_000_000
+    scheduled = F.unix_micros("_departed.event_ts") - F.col("_departed.delay_minutes").cast("long") * minute
+    in_time = (
+        (F.col("_kind") == "DELAYED")
+        & F.col("delay_minutes").isNotNull()
+        & (F.unix_micros("event_ts") < F.col("_scheduled"))
+    )
+    late = (
+        messages.withColumn("_departed", departed)
+        .where(F.col("_departed.delay_minutes") >= late_minutes)
+        .withColumn("_scheduled", scheduled)
+        .groupBy(*FEED_FLIGHT_KEY)
+        .agg(
+            F.max(F.when(in_time, message)).alias("_notice"),
+            F.max("_scheduled").alias("_scheduled"),
+            F.max("_departed.delay_minutes").alias("_delay"),
+        )
+    )
+    announced = F.col("_notice.delay_minutes")
+    return late.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("late_departures"),
+        F.count("_notice").alias("announced"),
+        F.avg((F.col("_scheduled") - F.unix_micros("_notice.event_ts")) / minute).alias("avg_notice_minutes"),
+        F.avg(F.abs(announced - F.col("_delay"))).alias("avg_error_minutes"),
+        F.count_if(announced < F.col("_delay")).alias("understated"),
+    )

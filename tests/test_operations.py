@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flightdeck.plans import aircraft, operations, quality
-from flightdeck.schemas import FLIGHTS_SCHEMA
+from flightdeck.plans import aircraft, operations, punctuality, quality
+from flightdeck.schemas import FLIGHT_EVENTS_SCHEMA, FLIGHTS_SCHEMA
+from tests.test_feed_replay import D1, msg
 
 BASE = {
     "year": 2015, "month": 1, "day": 31, "airline": "AA", "flight_number": "1", "tail_number": "N1", "origin_airport": "ATL",
@@ -121,3 +122,54 @@ def test_delays_are_ordered_by_number(spark):
 def test_clock_followed_by_a_line_break_is_invalid(spark):
     rows = quality.invalid_clock_values(flights(spark, {"departure_time": "0830\n"}, {"departure_time": "0830"}))
     assert rows.where(F.col("column_name") == "departure_time").first().invalid == 1
+
+
+def test_chronically_late_flights(spark):
+    def month(year, month, late, on_time):
+        days = range(1, late + on_time + 1)
+        return [{"year": year, "month": month, "day": d, "departure_delay": int(d <= late)} for d in days]
+
+    rows = month(2014, 11, 2, 2) + month(2014, 12, 3, 2) + month(2015, 1, 4, 0) + month(2015, 2, 3, 0) + month(2015, 3, 5, 1)
+    # A second, late row of a date makes it a delayed one, and counts no date twice.
+    rows += [{"year": 2014, "month": 12, "day": 5, "arrival_delay": " 3.0"}, {"month": 1, "day": 9, "cancelled": 1, "departure_delay": 1}]
+    found = punctuality.chronically_late_flights(flights(spark, *rows))
+    assert {tuple(r) for r in found.collect()} == {
+        ("AA", "1", "ATL", dt.date(2014, 12, 1), dt.date(2015, 1, 1), 2, 9, 8),
+        ("AA", "1", "ATL", dt.date(2015, 3, 1), dt.date(2015, 3, 1), 1, 6, 5),
+    }
+
+
+def test_punctuality_against_expected(spark):
+    rows = [{"airline": a, "departure_delay": d, "origin_airport": o} for a, d, o in
+            [("AA", 0, "ATL"), ("AA", 1, "ATL"), ("BB", 1, "ATL"), ("BB", None, "ATL"), ("BB", 5, "JFK")]]
+    found = {r.airline: tuple(r)[1:] for r in punctuality.airline_punctuality_vs_expected(flights(spark, *rows)).collect()}
+    assert found == {"AA": (2015, 2, 1, 1.0, 100.0), "BB": (2015, 3, 1, 1.0, 100.0)}
+
+
+def test_overnight_positions(spark):
+    found = aircraft.fleet_overnight_positions(
+        flights(
+            spark,
+            {"day": 1}, {"day": 1}, {"day": 1, "scheduled_departure_time": "2300", "destination_airport": "ORD"},
+            {"day": 3, "destination_airport": None}, {"day": 5}, {"day": 2, "tail_number": "N2", "destination_airport": "ORD"},
+        )
+    )
+    day = lambda d: dt.date(2015, 1, d)
+    assert {tuple(r) for r in found.collect()} == {("ORD", day(1), 1, 0), ("ORD", day(2), 2, 1), ("JFK", day(5), 1, 0)}
+
+
+def test_delay_notices(spark):
+    at = lambda hour, minute=0: dt.datetime(2015, 3, 31, hour, minute)
+    messages = [
+        msg(1, D1, "1", "DEPARTED", at(9), at(9), 60),
+        msg(2, D1, "1", "delayed", at(6), at(6), 10),
+        msg(3, D1, "1", "DELAYED", at(7, 30), at(8), 20),
+        # Too late, and one without a delay.
+        msg(4, D1, "1", "DELAYED", at(8), at(8), 55),
+        msg(5, D1, "1", "DELAYED", at(7, 45), at(8)),
+        msg(6, D1, "2", "DEPARTED", at(9), at(9), 15),
+        msg(7, D1, "3", "DEPARTED", at(9), at(9), 14),
+        msg(7, D1, "3", "DEPARTED", at(9), at(10), 99),
+    ]
+    found = punctuality.delay_notice_accuracy(spark.createDataFrame(messages, FLIGHT_EVENTS_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("AA", 2, 1, 30.0, 40.0, 1)]
