@@ -13,6 +13,7 @@ windows, so each window is aligned once and remembered by its ids."""
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from flightdeck.llm.token_store import BYTE_CHARACTERS
 from flightdeck.sources.tables import new_work_dir
 
-# Windows that a task remembers.
-REMEMBERED = 300_000
+# Windows, and words, that a task remembers.
+REMEMBERED = 200_000
 # Windows are remembered by the ids of A and then those of B, which have this bit set.
 MARK_OF_B = 1 << 31
 # Groups with up to this many links have them listed one by one.
@@ -38,6 +39,7 @@ TOGETHER = 256
 ID_BITS = 32
 # Linked pairs that are sent to every task, at most: the most common ones.
 COMMON_PAIRS = 200_000
+SINGLE_SPACE = re.compile("(?<=[^ ]) (?=[^ ])")
 # How byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -77,18 +79,37 @@ class Aligner:
             bytes([int(piece[3:-1], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))
         ]
+        # A piece can begin with spaces, but if none has one further on, no piece
+        # reaches over a space between two words.
+        self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self._bytes_b)
+        self._words: dict[str, list[int]] = {}
         self._lengths = [[len(t) for t in tokens] for tokens in (self._bytes_a, self._bytes_b)]
         self._length_arrays = [np.array(lengths) for lengths in self._lengths]
         self._spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self._bytes_a, self._bytes_b)]
         self._windows: dict[bytes, tuple[str, int, tuple[int, ...], Counter | None]] = {}
 
+    def _pieces(self, text: str) -> list[int]:
+        """The ids of B. Those of a text are those of its words, each with the
+        space before it, and most words have been seen before."""
+        if not self._by_word:
+            return self._b.encode(text, num_threads=1)
+        single = "  " not in text and text[0] != " " != text[-1]
+        words = text.split(" ") if single else SINGLE_SPACE.split(text)
+        if len(self._words) > REMEMBERED:
+            self._words.clear()
+        known = self._words
+        new = list(set(words).difference(known))
+        if new:
+            known.update(zip(new, self._b.encode(new, num_threads=1), strict=True))
+        return list(chain.from_iterable(map(known.__getitem__, words)))
+
     def tokenise(self, text: str) -> tuple[list[int], list[int]]:
         """The ids of both tokenizers for a space and the text; none if the
         text is empty or the ids do not spell it exactly."""
         if not text:
             return [], []
         spelled = b" " + text.encode()
-        a, b = self._a.encode_ordinary(" " + text), self._b.encode(text, num_threads=1)
+        a, b = self._a.encode_ordinary(" " + text), self._pieces(text)
         # A byte-level BPE keeps every byte; the other can change characters.
         return (a, b) if b"".join(map(self._bytes_b.__getitem__, b)) == spelled else ([], [])
 
