@@ -22,13 +22,18 @@ linked to it need no further comparison with each other, as only components
 are asked for. Those that are not, documents just below the threshold as a
 rule, are compared with the bucket in blocks of bounded size, and each block
 returns no more links than it has documents.
+
+Before any whole set is moved, each pair is tested on two sketches of 64
+bytes. A bit of a sketch tells whether an odd number of the set's shingles
+fall on it, so two sketches differ in no more bits than the sets have shingles
+that only one of them holds. Too many different bits rule a pair out for sure.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +55,7 @@ BLOCK = 1024
 COMMON_SHINGLES = 1 << 16
 # Size of the filter for sets that are compared, in bits. Sets that pass it by chance are not used.
 FILTER_BITS = 1 << 23
+SKETCH_BITS = 512
 
 
 def _hashed(batch: pa.RecordBatch, n_words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -89,23 +95,34 @@ def _common_shingles(texts: DataFrame, n_words: int) -> np.ndarray:
     return np.array([r.shingle for r in top.collect()], np.int64)[::-1]
 
 
-def _shingle_sets(
-    texts: DataFrame, common: np.ndarray, n_words: int, percent: int | None = None, wanted: np.ndarray | None = None
-) -> DataFrame:
-    """Of texts (id, text) the ``signature`` of the set of shingles and the
-    number ``n`` of them, with its ``shingles``, rare ones first: those of the
-    shortest prefix for ``percent``, or all, but only of sets that pass the
-    filter ``wanted``, and once in each task; or none."""
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles that fall on each bit."""
+    odd = np.bincount(shingles & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _rare_first(common: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Puts the common shingles of a set last, the most common at the end."""
     order = np.argsort(common)
     ranked = common[order]
 
-    def rare_first(shingles: np.ndarray) -> np.ndarray:
+    def arrange(shingles: np.ndarray) -> np.ndarray:
         if not len(ranked):
             return shingles
         place = np.minimum(np.searchsorted(ranked, shingles), len(ranked) - 1)
         rank = np.where(ranked[place] == shingles, order[place], -1)
         return shingles[np.argsort(rank, kind="stable")]
 
+    return arrange
+
+
+def _shingle_sets(
+    texts: DataFrame, n_words: int, keep: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray | None = None
+) -> DataFrame:
+    """Of texts (id, text) the ``signature`` of the set of shingles, the number
+    ``n`` of them, and as ``kept`` what ``keep`` makes of the set. With a
+    filter ``wanted``, only sets that pass it, and once in each task."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -118,12 +135,7 @@ def _shingle_sets(
                         if signature in seen or not wanted[slot // 8] >> slot % 8 & 1:
                             continue
                         seen.add(signature)
-                        kept.append(rare_first(shingles))
-                    elif percent is not None:
-                        n = len(shingles)
-                        kept.append(rare_first(shingles)[: n - (n * percent + 99) // 100 + 1])
-                    else:
-                        kept.append(shingles[:0])
+                    kept.append(keep(shingles))
                     rows.append(row)
                     signatures.append(signature)
                 lengths = np.cumsum([0, *map(len, kept)])
@@ -136,11 +148,11 @@ def _shingle_sets(
                             pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *kept]))
                         ),
                     ],
-                    names=["id", "signature", "n", "shingles"],
+                    names=["id", "signature", "n", "kept"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sets, f"id {kind}, signature long, n long, shingles array<long>")
+    return texts.mapInArrow(sets, f"id {kind}, signature long, n long, kept array<long>")
 
 
 def _filter(signatures: DataFrame) -> np.ndarray:
@@ -168,7 +180,7 @@ def _by_signature(sets: DataFrame) -> DataFrame:
     (
         sets.repartition(buckets, "signature")
         .groupBy("signature")
-        .agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+        .agg(F.first("n").alias("n"), F.first("kept").alias("shingles"))
         .withColumnRenamed("signature", "id")
         .write.bucketBy(buckets, "id")
         .sortBy("id")
@@ -180,6 +192,29 @@ def _by_signature(sets: DataFrame) -> DataFrame:
     return whole
 
 
+def _block_candidates(percent: int):
+    """Compares the sketches of two blocks of documents (hub, i, j, id, n,
+    sketch) and returns those of either side that may have a link to the other."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        bits = [np.array(x["sketch"].combine_chunks().flatten()).reshape(len(x), -1) for x in (left, right)]
+        own, n = right["id"].to_numpy(), right["n"].to_numpy()
+        some, partners = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        for row, (name, size) in enumerate(zip(left["id"].to_pylist(), left["n"].to_pylist(), strict=True)):
+            differ = np.bitwise_count(bits[1] ^ bits[0][row]).sum(axis=1, dtype=np.int64)
+            near = (differ * (100 + percent) <= (n + size) * (100 - percent)) & (own != name)
+            near &= np.minimum(n, size) * 100 >= np.maximum(n, size) * percent
+            some[row] = near.any()
+            partners |= near
+        found = [
+            x.select(["hub", "i", "j", "id"]).filter(pa.array(keep)).append_column("side", pa.array([side] * keep.sum(), pa.int32()))
+            for side, (x, keep) in enumerate(((left, some), (right, partners)))
+        ]
+        return pa.concat_tables(found)
+
+    return compare
+
+
 def _block_links(percent: int):
     """Compares two blocks of documents (id, n, shingles) and returns the
     links (a, b) of a spanning forest of all links between them."""
@@ -207,11 +242,20 @@ def _block_links(percent: int):
     return compare
 
 
-def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sketches: DataFrame, common: np.ndarray, n_words: int, percent: int) -> DataFrame:
     """Links (a, b) between signatures that join all similar sets into the
-    same components."""
-    every = _shingle_sets(texts, common, n_words, percent=percent).select(
-        F.explode("shingles").alias("key"), F.col("signature").alias("id"), "n"
+    same components. ``sketches`` has one row (id, n, sketch) for each signature."""
+    rare_first = _rare_first(common)
+
+    def shortest_prefix(shingles: np.ndarray) -> np.ndarray:
+        n = len(shingles)
+        return rare_first(shingles)[: n - (n * percent + 99) // 100 + 1]
+
+    def whole_sets(signatures: DataFrame) -> DataFrame:
+        return _by_signature(_shingle_sets(texts, n_words, rare_first, wanted=_filter(signatures)))
+
+    every = _shingle_sets(texts, n_words, shortest_prefix).select(
+        F.explode("kept").alias("key"), F.col("signature").alias("id"), "n"
     )
     # Most shingles are in one document only. They go first, by a count of the keys alone.
     shared_keys = every.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
@@ -241,45 +285,40 @@ def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) ->
     copies = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("copies")).checkpoint()
     copy = F.pmod(F.xxhash64("id"), F.col("copies")).alias("copy")
 
-    def prefix(side: str) -> Column:
-        n = F.col(f"{side}_n")
-        return F.slice(f"{side}_prefix", F.lit(1), (n - F.ceil(n * percent / 100) + F.col("matches")).cast("int"))
-
-    involved = pairs.select(F.col("id").alias("signature")).union(pairs.select("hub"))
-    whole = _by_signature(_shingle_sets(texts, common, n_words, wanted=_filter(involved)))
-    longest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 + F.floor(F.col("n") / EXTENSION)
-
-    def part(side: str) -> DataFrame:
-        return whole.select(
-            F.col("id").alias(side),
-            F.col("n").alias(f"{side}_n"),
-            F.slice("shingles", F.lit(1), longest.cast("int")).alias(f"{side}_prefix"),
-        )
-
-    def copied(hubs: DataFrame) -> DataFrame:
+    def copied(sets: DataFrame) -> DataFrame:
+        """Rows for the hubs among the sets, with columns named for them."""
+        hubs = sets.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in sets.columns if c != "id"])
         return hubs.join(copies, "hub").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
 
+    differ = F.aggregate(
+        F.zip_with("sketch", "hub_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, x: total + x
+    )
     compared = (
         pairs.join(copies, "hub")
         .select("id", "hub", "cost", "large", copy)
-        .join(part("id"), "id")
-        .join(copied(part("hub")), ["hub", "copy"])
-        .withColumn("matches", 1 + F.least(F.floor(F.log2("cost")), F.floor(F.least("id_n", "hub_n") / EXTENSION)))
-        .withColumn("near", F.size(F.array_intersect(prefix("id"), prefix("hub"))) >= F.col("matches"))
-        .select("id", "hub", "copy", "large", "near")
+        .join(sketches, "id")
+        .join(copied(sketches), ["hub", "copy"])
+        .withColumn("near", differ * (100 + percent) <= (F.col("n") + F.col("hub_n")) * (100 - percent))
+        .select("id", "hub", "copy", "cost", "large", "near")
         .where("near or large")
         .checkpoint()
     )
+    near = compared.where("near")
+    whole = whole_sets(near.select(F.col("id").alias("signature")).union(near.select("hub")))
+    matches = 1 + F.least(F.floor(F.log2("cost")), F.floor(F.least("n", "hub_n") / EXTENSION))
+
+    def prefix(side: str) -> Column:
+        n = F.col(f"{side}n")
+        return F.slice(f"{side}shingles", F.lit(1), (n - F.ceil(n * percent / 100) + matches).cast("int"))
+
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     links = (
-        compared.where("near")
-        .join(whole, "id")
-        .join(
-            copied(whole.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))),
-            ["hub", "copy"],
+        near.join(whole, "id")
+        .join(copied(whole), ["hub", "copy"])
+        .where(
+            (F.size(F.array_intersect(prefix(""), prefix("hub_"))) >= matches)
+            & (shared * 100 >= (F.col("n") + F.col("hub_n") - shared) * percent)
         )
-        .withColumn("shared", shared)
-        .where(F.col("shared") * 100 >= (F.col("n") + F.col("hub_n") - F.col("shared")) * percent)
         .select(F.col("id").alias("a"), F.col("hub").alias("b"))
         .checkpoint()
     )
@@ -293,13 +332,22 @@ def _links(texts: DataFrame, common: np.ndarray, n_words: int, percent: int) ->
     left = rest.join(blocks, "hub").select("hub", "id", place("left_blocks").alias("i"), spread("right_blocks").alias("j"))
     right = members.join(blocks, "hub").select("hub", "id", spread("left_blocks").alias("i"), place("right_blocks").alias("j"))
     key = ["hub", "i", "j"]
-    columns = [*key, "id", "n", "shingles"]
-    # toDF() gives the two sides columns of their own, as both come from the same tables.
-    further = (
-        left.join(whole, "id").select(*columns).toDF(*columns)
-        .groupBy(*key)
-        .cogroup(right.join(whole, "id").select(*columns).toDF(*columns).groupBy(*key))
-        .applyInArrow(_block_links(percent), "a long, b long")
+
+    def by_block(left: DataFrame, right: DataFrame, sets: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        columns = [*key, *sets.columns]
+        # toDF() gives the two sides columns of their own, as both come from the same tables.
+        sides = [x.join(sets, "id").select(*columns).toDF(*columns).groupBy(*key) for x in (left, right)]
+        return sides[0].cogroup(sides[1]).applyInArrow(compare, schema)
+
+    open_pairs = by_block(
+        left, right, sketches, _block_candidates(percent), "hub long, i long, j long, id long, side int"
+    ).checkpoint()
+    further = by_block(
+        open_pairs.where("side = 0").drop("side"),
+        open_pairs.where("side = 1").drop("side"),
+        whole_sets(open_pairs.select(F.col("id").alias("signature"))),
+        _block_links(percent),
+        "a long, b long",
     )
     return links.union(further)
 
@@ -323,9 +371,13 @@ def near_duplicates(
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     common = _common_shingles(texts, n_words)
-    members = _shingle_sets(texts, common, n_words).select("id", "signature", "n").checkpoint()
-    found = members.join(
-        components(_links(texts, common, n_words, percent)).withColumnRenamed("id", "signature"), "signature", "left"
+    members = _shingle_sets(texts, n_words, _sketch).withColumnRenamed("kept", "sketch").checkpoint()
+    sketches = members.groupBy(F.col("signature").alias("id")).agg(
+        F.first("n").alias("n"), F.first("sketch").alias("sketch")
+    )
+    links = _links(texts, sketches.checkpoint(), common, n_words, percent)
+    found = members.drop("sketch").join(
+        components(links).withColumnRenamed("id", "signature"), "signature", "left"
     ).withColumn("component", F.coalesce("component", "signature"))
     first = found.groupBy("component").agg(F.min("id").alias("first_id"))
     return found.join(first, "component").select(
