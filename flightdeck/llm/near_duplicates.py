@@ -197,7 +197,7 @@ def _block_candidates(percent: int):
     sketch) and returns those of either side that may have a link to the other."""
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        bits = [np.array(x["sketch"].combine_chunks().flatten()).reshape(len(x), -1) for x in (left, right)]
+        bits = [x["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(x), SKETCH_BITS // 64) for x in (left, right)]
         own, n = right["id"].to_numpy(), right["n"].to_numpy()
         some, partners = np.zeros(len(left), bool), np.zeros(len(right), bool)
         for row, (name, size) in enumerate(zip(left["id"].to_pylist(), left["n"].to_pylist(), strict=True)):

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from flightdeck.llm.components import components
-from flightdeck.llm.near_duplicates import near_duplicates
+from flightdeck.llm.near_duplicates import _block_candidates, _sketch, near_duplicates
 
 SCHEMA = "doc_id long, text string, n string, id string, signature string"
 
@@ -53,6 +56,23 @@ def test_groups_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _expected(rows, k, percent)
 
 
+def test_sketches_rule_out_no_similar_sets():
+    rng = np.random.default_rng(4)
+    top = np.iinfo(np.int64).max
+    for _ in range(300):
+        n = int(rng.integers(1, 400))
+        own = rng.integers(-top, top, n)
+        other = own.copy()
+        # As many other shingles as a similarity of 0.8 allows.
+        changed = n // 9
+        other[:changed] = rng.integers(-top, top, changed)
+        left, right = (
+            pa.table({"hub": [0], "i": [0], "j": [0], "id": [i], "n": [n], "sketch": [_sketch(x).tolist()]})
+            for i, x in enumerate((own, other))
+        )
+        assert _block_candidates(80)(left, right)["id"].to_pylist() == [0, 1]
+
+
 def test_no_links(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(5, None, None, None, None), (6, "some words", None, None, None)]
