@@ -23,10 +23,12 @@ are asked for. Those that are not, documents just below the threshold as a
 rule, are compared with the bucket in blocks of bounded size, and each block
 returns no more links than it has documents.
 
-Before any whole set is moved, each pair is tested on two sketches of 64
-bytes. A bit of a sketch tells whether an odd number of the set's shingles
-fall on it, so two sketches differ in no more bits than the sets have shingles
-that only one of them holds. Too many different bits rule a pair out for sure.
+Before any whole set is moved, each pair is tested on two sketches, of about a
+bit or two for each shingle. A bit tells whether an odd number of the set's
+shingles fall on it, so two sketches differ in no more bits than the sets have
+shingles that only one of them holds. Too many different bits rule a pair out
+for sure. The halves of a sketch, combined by exclusive or, are the set's
+sketch of half the size, so sets of different sizes can be compared.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ BLOCK = 1024
 COMMON_SHINGLES = 1 << 16
 # Size of the filter for sets that are compared, in bits. Sets that pass it by chance are not used.
 FILTER_BITS = 1 << 23
+# Size of the smallest sketches. Sizes are powers of two.
 SKETCH_BITS = 512
 
 
@@ -97,7 +100,8 @@ def _common_shingles(texts: DataFrame, n_words: int) -> np.ndarray:
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """The parity of the number of shingles that fall on each bit."""
-    odd = np.bincount(shingles & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+    size = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    odd = np.bincount(shingles & (size - 1), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -197,13 +201,25 @@ def _block_candidates(percent: int):
     sketch) and returns those of either side that may have a link to the other."""
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        bits = [x["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(x), SKETCH_BITS // 64) for x in (left, right)]
         own, n = right["id"].to_numpy(), right["n"].to_numpy()
         some, partners = np.zeros(len(left), bool), np.zeros(len(right), bool)
-        for row, (name, size) in enumerate(zip(left["id"].to_pylist(), left["n"].to_pylist(), strict=True)):
-            differ = np.bitwise_count(bits[1] ^ bits[0][row]).sum(axis=1, dtype=np.int64)
-            near = (differ * (100 + percent) <= (n + size) * (100 - percent)) & (own != name)
-            near &= np.minimum(n, size) * 100 >= np.maximum(n, size) * percent
+        # The right side's sketches by their size in words, with each also at half its size.
+        sketches = [np.asarray(x.values).view(np.uint64) for x in right["sketch"]]
+        words = np.array([len(x) for x in sketches], np.int64)
+        by_size = {}
+        for size in np.unique(words).tolist():
+            rows = np.flatnonzero(words == size)
+            bits = np.stack([sketches[row] for row in rows])
+            by_size[size] = rows, {size: bits, size // 2: bits[:, : size // 2] ^ bits[:, size // 2 :]}
+        for row, (name, size, sketch) in enumerate(zip(left["id"].to_pylist(), left["n"].to_pylist(), left["sketch"], strict=True)):
+            near = (np.minimum(n, size) * 100 >= np.maximum(n, size) * percent) & (own != name)
+            bits = np.asarray(sketch.values).view(np.uint64)
+            half = len(bits) // 2
+            for own_bits, right_size in ((bits, len(bits)), (bits, 2 * len(bits)), (bits[:half] ^ bits[half:], half)):
+                if right_size in by_size:
+                    rows, others = by_size[right_size]
+                    differ = np.bitwise_count(others[len(own_bits)] ^ own_bits).sum(axis=1, dtype=np.int64)
+                    near[rows] &= differ * (100 + percent) <= (n[rows] + size) * (100 - percent)
             some[row] = near.any()
             partners |= near
         found = [
@@ -281,25 +297,34 @@ def _links(texts: DataFrame, sketches: DataFrame, common: np.ndarray, n_words: i
         .agg(F.max("members").alias("cost"), F.lit(True).alias("large"))
     )
     pairs = within.union(to_hub).checkpoint()
-    # A hub with many members gets copies, so that they can be compared with it in several tasks.
-    copies = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("copies")).checkpoint()
-    copy = F.pmod(F.xxhash64("id"), F.col("copies")).alias("copy")
 
-    def copied(sets: DataFrame) -> DataFrame:
-        """Rows for the hubs among the sets, with columns named for them."""
+    def with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs with the columns of both sides' sets. A hub with many
+        members gets copies, so that they meet it in several tasks."""
+        copies = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("copies")).checkpoint()
         hubs = sets.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in sets.columns if c != "id"])
-        return hubs.join(copies, "hub").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+        copied = hubs.join(copies, "hub").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        placed = pairs.join(copies, "hub").withColumn("copy", F.pmod(F.xxhash64("id"), F.col("copies"))).drop("copies")
+        return placed.join(sets, "id").join(copied.drop("copies"), ["hub", "copy"])
+
+    words = F.least(F.size("sketch"), F.size("hub_sketch"))
+
+    def folded(sketch: str) -> Column:
+        halves = F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words)
+        return F.when(F.size(sketch) == 2 * words, F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))).otherwise(F.col(sketch))
 
     differ = F.aggregate(
-        F.zip_with("sketch", "hub_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, x: total + x
+        F.zip_with(folded("sketch"), folded("hub_sketch"), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+        F.lit(0),
+        lambda total, x: total + x,
     )
+    may_link = differ * (100 + percent) <= (F.col("n") + F.col("hub_n")) * (100 - percent)
+    sizes_fit = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
     compared = (
-        pairs.join(copies, "hub")
-        .select("id", "hub", "cost", "large", copy)
-        .join(sketches, "id")
-        .join(copied(sketches), ["hub", "copy"])
-        .withColumn("near", differ * (100 + percent) <= (F.col("n") + F.col("hub_n")) * (100 - percent))
-        .select("id", "hub", "copy", "cost", "large", "near")
+        with_both(pairs, sketches)
+        # Sketches of very different sizes can't be compared, and rule nothing out.
+        .withColumn("near", sizes_fit & F.coalesce(may_link, F.lit(True)))
+        .select("id", "hub", "cost", "large", "near")
         .where("near or large")
         .checkpoint()
     )
@@ -313,8 +338,7 @@ def _links(texts: DataFrame, sketches: DataFrame, common: np.ndarray, n_words: i
 
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     links = (
-        near.join(whole, "id")
-        .join(copied(whole), ["hub", "copy"])
+        with_both(near, whole)
         .where(
             (F.size(F.array_intersect(prefix(""), prefix("hub_"))) >= matches)
             & (shared * 100 >= (F.col("n") + F.col("hub_n") - shared) * percent)

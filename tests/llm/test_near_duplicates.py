@@ -60,14 +60,16 @@ def test_sketches_rule_out_no_similar_sets():
     rng = np.random.default_rng(4)
     top = np.iinfo(np.int64).max
     for _ in range(300):
-        n = int(rng.integers(1, 400))
+        n = int(rng.integers(1, 3000))
         own = rng.integers(-top, top, n)
         other = own.copy()
         # As many other shingles as a similarity of 0.8 allows.
-        changed = n // 9
-        other[:changed] = rng.integers(-top, top, changed)
+        if rng.random() < 0.5:
+            other[: n // 9] = rng.integers(-top, top, n // 9)
+        else:
+            other = np.append(own, rng.integers(-top, top, n // 4))
         left, right = (
-            pa.table({"hub": [0], "i": [0], "j": [0], "id": [i], "n": [n], "sketch": [_sketch(x).tolist()]})
+            pa.table({"hub": [0], "i": [0], "j": [0], "id": [i], "n": [len(x)], "sketch": [_sketch(x).tolist()]})
             for i, x in enumerate((own, other))
         )
         assert _block_candidates(80)(left, right)["id"].to_pylist() == [0, 1]
