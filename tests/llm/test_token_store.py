@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from flightdeck.llm import token_store
 from flightdeck.llm.token_store import Encoder, pack_ids, read_token_store, unpack_ids, write_token_store
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -22,6 +24,21 @@ def test_encoder_gives_the_tokenizers_ids():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_remembers_a_bounded_part_of_the_words(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED", 10_000)
+    rng = random.Random(4)
+    encoder, tokenizer = Encoder(FILE), Tokenizer.from_file(FILE)
+    tracemalloc.start()
+    for _ in range(100):
+        # Made-up words: long ones that never come again, between common ones.
+        text = " ".join(f"the {''.join(rng.choices('abcdefgh', k=500))}, and\nso" for _ in range(10))
+        ids = encoder.encode([text])[0]
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 200_001, dtype=np.uint32)
     assert (unpack_ids(*pack_ids(ids)) == ids).all()
