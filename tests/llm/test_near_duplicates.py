@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from flightdeck.llm import near_duplicates as module
 from flightdeck.llm.components import components
 from flightdeck.llm.near_duplicates import _block_candidates, _sketch, near_duplicates
 
@@ -56,6 +57,15 @@ def test_groups_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _expected(rows, k, percent)
 
 
+def test_shingles_that_share_a_bucket_by_chance_change_no_groups(spark, monkeypatch):
+    monkeypatch.setattr(module, "BUCKET_BITS", 3)
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(30)]
+    rows = [(i, t, None, "x", "y") for i, t in enumerate([*texts, *(t + " end" for t in texts[:10])])]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), n_words=4, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _expected(rows, 4, 85)
+
+
 def test_sketches_rule_out_no_similar_sets():
     rng = np.random.default_rng(4)
     top = np.iinfo(np.int64).max
