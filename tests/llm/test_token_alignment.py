@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from flightdeck.llm import token_alignment
-from flightdeck.llm.token_alignment import align_tokens, byte_vocabulary, count_links, link_agreement
+from flightdeck.llm.token_alignment import Aligner, align_tokens, byte_vocabulary, count_links, link_agreement
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -80,6 +80,15 @@ def test_matches_plain_version(spark, tokenizers, monkeypatch):
     assert {(r.a, r.b): r.documents for r in count_links(aligned).collect()} == dict(documents)
 
 
+def test_texts_aligned_together_do_not_affect_each_other():
+    aligner = Aligner(BYTE_LEVEL, PIECES)
+    plain = lambda found: [(*counts, written, pairs.tolist(), times.tolist()) for *counts, written, pairs, times in found]
+    texts = made_up_texts()
+    together = plain(aligner.align(texts))
+    assert together == [plain(aligner.align([t]))[0] for t in texts]
+    assert together[0] == together[1] == (0, 0, 0, "", [], [])
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert link_agreement(align_tokens(docs, BYTE_LEVEL, PIECES)).count() == 0
