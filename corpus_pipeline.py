@@ -31,6 +31,15 @@ def _with_rows(docs: DataFrame) -> DataFrame:
     return docs.select("*", row.alias("_row"))
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows that are not among the dropped ones. These are few and are
+    written first, so that Spark knows their size and can leave the texts of
+    the others where they are."""
+    folder = new_work_dir(rows.sparkSession, "dropped")
+    dropped.select("_row").distinct().write.parquet(f"{folder}/rows")
+    return rows.join(rows.sparkSession.read.parquet(f"{folder}/rows"), "_row", "left_anti").drop("_row")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
     model = train_language_model(docs)
@@ -38,7 +47,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _with_rows(docs)
     found = predict_languages(rows, model, id_column="_row").where(F.col("lang_pred") == UNKNOWN)
-    return rows.join(found.select("_row"), "_row", "left_anti").select(docs.columns)
+    return _without(rows, found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Drop documents that contain an item of the benchmark table."""
     rows = _with_rows(docs)
     found = find_benchmark_items(rows, read_table(spark, data_dir, "benchmark"), id_column="_row")
-    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    return _without(rows, found)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert kept[2] == Counter(one_each)
     # One source gives one and a half times its words, and no document more than two copies.
     assert sum(kept[3].values()) in (7, 8) and max(kept[3].values()) <= 2
+
+
+def test_dropping_few_documents_moves_no_texts(spark, tmp_path, capsys):
+    item = " ".join(f"w{i * i % 997}" for i in range(3, 40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, item, "x", "a"), (2, "other words", "x", "a")], SCHEMA).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.decontaminate(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [2]
+    capsys.readouterr()
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
